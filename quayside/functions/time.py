@@ -61,13 +61,13 @@ def local_wallclock(text: Column) -> Column:
 def date_part(text: Column) -> Column:
     """The date in the first ten characters of business-time text; null if unreadable."""
     head = F.substring(text, 1, 10)
-    return F.when(head.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(head, F.lit("yyyy-MM-dd")))
+    return F.when(head.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(head, "yyyy-MM-dd"))
 
 
 def whole_years(birthday_text: Column, as_of: Column) -> Column:
     """Whole 365-day periods from a 'yyyy-MM-dd' birthday to ``as_of`` (a date)."""
     born = F.when(birthday_text.rlike(r"^\d{4}-\d{2}-\d{2}$"),
-                  F.try_to_date(birthday_text, F.lit("yyyy-MM-dd")))
+                  F.try_to_date(birthday_text, "yyyy-MM-dd"))
     return (F.datediff(as_of, born) / F.lit(365)).cast("int")
 
 
