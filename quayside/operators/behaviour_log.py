@@ -25,9 +25,9 @@ from quayside.functions import time as TM
 REJECT_REASONS = ("empty", "malformed", "no_common", "no_mid", "no_ts")
 
 
-def classify_lines(topic: DataFrame) -> DataFrame:
+def classify_lines(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Add ``v`` (parsed payload), ``ts`` and ``reason`` (null when the line is usable)."""
-    parsed = topic.select("topic_offset", "received_at", "payload", J.parse("payload").alias("v"))
+    parsed = topic.select("topic_offset", "received_at", "payload", *keep, J.parse("payload").alias("v"))
     v = F.col("v")
     common = J.field(v, "$.common")
     mid = J.field(v, "$.common.mid")
@@ -46,9 +46,12 @@ def rejected_lines(topic: DataFrame) -> DataFrame:
             .select("topic_offset", "received_at", "reason", "payload"))
 
 
-def accepted_lines(topic: DataFrame) -> DataFrame:
-    """Usable lines with their typed fields (``is_new_raw`` is the client's claim)."""
-    lines = classify_lines(topic).where(F.col("reason").isNull())
+def accepted_lines(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Usable lines with their typed fields (``is_new_raw`` is the client's claim).
+
+    ``keep`` names extra columns of the topic to carry along.
+    """
+    lines = classify_lines(topic, keep).where(F.col("reason").isNull())
     v = F.col("v")
 
     def s(path: str) -> Column:
@@ -75,7 +78,7 @@ def accepted_lines(topic: DataFrame) -> DataFrame:
         J.array_items(J.field(v, "$.displays")).alias("displays"),
         J.is_object(J.field(v, "$.err")).alias("has_err"),
         J.integer(J.field(v, "$.err.error_code")).alias("error_code"),
-        "v",
+        "v", "payload", *keep,
     )
 
 
@@ -189,6 +192,6 @@ def rewritten_payload(lines: DataFrame) -> Column:
         F.map_filter(common, lambda k, _: k != "is_new"),
         F.create_map(F.lit("is_new"), F.col("is_new").cast("variant")))
     new_top = F.transform_values(
-        top, lambda k, x: F.when(k == "common", new_common.cast("variant")).otherwise(x))
+        top, lambda k, x: F.when(k == "common", F.to_variant_object(new_common)).otherwise(x))
     return F.when(F.col("is_new").isNull() & F.col("is_new_raw").isNull(), F.to_json(F.col("v"))) \
         .otherwise(F.to_json(new_top))

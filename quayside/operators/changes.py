@@ -137,3 +137,17 @@ def last_write_wins(cells: DataFrame, deletes_remove: bool = False) -> DataFrame
     winners = cells.groupBy("table", "key", "column").agg(F.max(F.struct("seq", value.alias("value"))).alias("w"))
     entry = F.when(F.col("w.value").isNotNull(), F.struct(F.col("column").alias("k"), F.col("w.value").alias("v")))
     return winners.groupBy("table", "key").agg(F.map_from_entries(F.collect_list(entry)).alias("cols"))
+
+
+def snapshot_cells_from_maps(rows: DataFrame) -> DataFrame:
+    """Merged rows (sink_table, id, cols) back as cells preceding every later change."""
+    return rows.select(F.col("sink_table").alias("table"), F.col("id").alias("key"),
+                       F.explode("cols").alias("column", "value")) \
+        .select("table", "key", "column", "value", F.lit(-1).cast("bigint").alias("seq"),
+                F.lit(False).alias("is_delete"))
+
+
+def dimension_rows(rows: DataFrame, table: str, columns) -> DataFrame:
+    """One dimension's rows, with the listed columns, from merged (sink_table, id, cols) rows."""
+    return rows.where(F.col("sink_table") == table).select(
+        "id", *[F.col("cols").getItem(c).alias(c) for c in columns])

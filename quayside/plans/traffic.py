@@ -257,3 +257,8 @@ def approx_top_display_items(spark: SparkSession, base_dir: str, share: float =
     per_day = per_item.groupBy("day").agg(F.sum("n").alias("day_n"))
     return (per_item.join(per_day, "day").where(F.col("n") > F.col("day_n") * F.lit(share))
             .select("day", "item", F.col("n").cast("double").alias("impressions_est")))
+
+
+def device_user_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    from quayside.operators.identity import device_user_groups as groups
+    return groups(lines(spark, base_dir))

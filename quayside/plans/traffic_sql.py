@@ -272,3 +272,16 @@ SELECT topic_offset, mid, ts, high - ts AS behind_ms FROM (
   FROM acc
 ) WHERE high IS NOT NULL AND ts < high - 10000
 """
+
+# Stream forms: the new flag is repaired by arrival (first claim by offset), and a day's
+# unique visit is its first-arriving entry.
+LOG_CTE_BY_ARRIVAL = LOG_CTE.replace(
+    "SELECT mid, min(day) AS first_day FROM acc WHERE is_new_raw = '1' GROUP BY mid",
+    "SELECT mid, arg_min(day, topic_offset) AS first_day FROM acc WHERE is_new_raw = '1' GROUP BY mid",
+).replace(
+    "row_number() OVER (PARTITION BY mid, day ORDER BY ts, topic_offset) AS rn FROM entries",
+    "row_number() OVER (PARTITION BY mid, day ORDER BY topic_offset) AS rn FROM entries",
+)
+
+LOG_SPLIT_STREAM = LOG_CTE_BY_ARRIVAL + LOG_SPLIT[len(LOG_CTE):]
+UNIQUE_VISIT_STREAM = LOG_CTE_BY_ARRIVAL + UNIQUE_VISIT[len(LOG_CTE):]

@@ -80,3 +80,26 @@ def work_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the work root for one run of a job."""
     return os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set = set()
+
+
+def ship_to_workers(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (needed by pandas stateful functions).
+
+    Zips the package once per Spark application and adds it with
+    ``addPyFile``; clusters that install the package on every node need
+    nothing from this.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="quayside-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "quayside"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

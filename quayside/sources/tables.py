@@ -41,12 +41,30 @@ def read_topic(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
                      F.col("payload").cast("string").alias("payload"))
 
 
-def stream_topic(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """A topic folder of Parquet files as a streaming DataFrame, one file per trigger by default."""
-    reader = spark.readStream.schema(TOPIC_SCHEMA)
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path (on any Hadoop file system) is a single file."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isFile()
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts: folders as they are, a single file as a one-file glob."""
+    if is_file(spark, path):
+        return path[:-1] + "[" + path[-1] + "]"
+    return path
+
+
+def stream_parquet(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(stream_path(spark, path))
+
+
+def stream_topic(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """A topic (a Parquet file or folder of files) as a streaming DataFrame, one file per trigger by default."""
+    return stream_parquet(spark, path, TOPIC_SCHEMA, max_files_per_trigger)
 
 
 def kafka_topic(spark: SparkSession, servers: str, topic: str, group_id: str) -> DataFrame:
