@@ -22,6 +22,18 @@ def parse(text: Column | str) -> Column:
     return F.try_parse_json(text)
 
 
+def with_parsed(df, text: str = "payload", name: str = "v", keep=None):
+    """``df`` plus the parsed variant of its ``text`` column, parsed exactly once per row.
+
+    The variant is produced by a one-element ``explode`` rather than a plain
+    projection: filters on fields of the variant cannot be pushed below a
+    generator, so the optimizer does not inline (and repeat) the parse into
+    every filter condition.
+    """
+    cols = keep if keep is not None else df.columns
+    return df.select(*cols, F.explode(F.array(parse(F.col(text)))).alias(name))
+
+
 def field(v: Column, path: str) -> Column:
     """The value at ``path`` (``$.a.b``) as a variant; null when absent."""
     return F.variant_get(v, path, "variant")

@@ -23,11 +23,17 @@ from quayside.functions import json as J
 from quayside.functions import time as TM
 
 REJECT_REASONS = ("empty", "malformed", "no_common", "no_mid", "no_ts")
+START_INTEGERS = ("loading_time", "open_ad_id", "open_ad_ms", "open_ad_skip_ms")
+# Typed columns of a usable line (everything but the raw text and the parsed variant).
+LINE_COLUMNS = ("topic_offset", "received_at", "ts", "day", "mid", "is_new_raw", "ch", "vc", "ar", "uid",
+                "is_start", "entry") + START_INTEGERS + (
+    "has_page", "page_id", "last_page_id", "during_time", "page_item", "page_item_type", "displays",
+    "has_err", "error_code")
 
 
 def classify_lines(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Add ``v`` (parsed payload), ``ts`` and ``reason`` (null when the line is usable)."""
-    parsed = topic.select("topic_offset", "received_at", "payload", *keep, J.parse("payload").alias("v"))
+    parsed = J.with_parsed(topic, keep=["topic_offset", "received_at", "payload", *keep])
     v = F.col("v")
     common = J.field(v, "$.common")
     mid = J.field(v, "$.common.mid")
@@ -69,6 +75,8 @@ def accepted_lines(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         s("$.common.uid").alias("uid"),
         F.coalesce(F.size(start_map) > 0, F.lit(False)).alias("is_start"),
         J.field(v, "$.start").alias("start"),
+        J.loose_text(J.field(v, "$.start.entry")).alias("entry"),
+        *[J.integer(J.field(v, f"$.start.{c}")).alias(c) for c in START_INTEGERS],
         J.is_object(J.field(v, "$.page")).alias("has_page"),
         s("$.page.page_id").alias("page_id"),
         s("$.page.last_page_id").alias("last_page_id"),
@@ -110,17 +118,21 @@ def repaired_lines(topic: DataFrame) -> DataFrame:
     return repair_new_visitor(accepted_lines(topic))
 
 
+def staged_lines(topic: DataFrame) -> DataFrame:
+    """Usable lines parsed once and written as a compact stage table, then repaired.
+
+    Every log job reads the staged columns (the new-visitor repair alone
+    reads them twice), so the raw JSON is parsed exactly once per job.
+    """
+    from quayside.sinks.files import materialize
+
+    return repair_new_visitor(materialize(accepted_lines(topic).select(*LINE_COLUMNS), "log-lines"))
+
+
 def start_records(lines: DataFrame) -> DataFrame:
     """App launches: lines whose ``start`` is an object with at least one key."""
-    st = F.col("start")
     return lines.where(F.col("is_start")).select(
-        "topic_offset", "mid", "is_new", "ch", "vc", "ar", "ts",
-        J.loose_text(J.field(st, "$.entry")).alias("entry"),
-        J.integer(J.field(st, "$.loading_time")).alias("loading_time"),
-        J.integer(J.field(st, "$.open_ad_id")).alias("open_ad_id"),
-        J.integer(J.field(st, "$.open_ad_ms")).alias("open_ad_ms"),
-        J.integer(J.field(st, "$.open_ad_skip_ms")).alias("open_ad_skip_ms"),
-    )
+        "topic_offset", "mid", "is_new", "ch", "vc", "ar", "ts", "entry", *START_INTEGERS)
 
 
 def page_lines(lines: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ REJECT_REASONS = ("malformed", "no_table", "no_data")
 
 
 def classify_changes(topic: DataFrame) -> DataFrame:
-    parsed = topic.select("topic_offset", "received_at", "payload", J.parse("payload").alias("v"))
+    parsed = J.with_parsed(topic, keep=["topic_offset", "received_at", "payload"])
     v = F.col("v")
     reason = (F.when(~J.is_object(v), F.lit("malformed"))
               .when(~J.is_string(J.field(v, "$.table")), F.lit("no_table"))

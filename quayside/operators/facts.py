@@ -30,7 +30,7 @@ PAYMENT_TEXT = ("payment_type", "payment_status", "subject", "create_time", "cal
 
 
 def _parsed(topic: DataFrame) -> DataFrame:
-    return topic.select("topic_offset", "received_at", "payload", J.parse("payload").alias("v"))
+    return J.with_parsed(topic, keep=["topic_offset", "received_at", "payload"])
 
 
 def _usable(v: Column) -> Column:

@@ -14,6 +14,7 @@ from quayside.operators import facts as FX
 from quayside.operators import wide as W
 from quayside.operators.joins import interval_join
 from quayside.session import ensure_settings
+from quayside.sinks.files import materialize
 from quayside.sources.tables import read_dimension, read_topic
 
 MONEY = "decimal(16,2)"
@@ -30,15 +31,18 @@ def dimensions(spark: SparkSession, base_dir: str) -> W.Dimensions:
 
 
 def orders(spark, base_dir) -> DataFrame:
-    return FX.orders(_topic(spark, base_dir, "order_info"))
+    """Typed orders, parsed once into a stage table."""
+    return materialize(FX.orders(_topic(spark, base_dir, "order_info")), "orders")
 
 
 def lines(spark, base_dir) -> DataFrame:
-    return FX.order_lines(_topic(spark, base_dir, "order_detail"))
+    """Typed order lines, parsed once into a stage table."""
+    return materialize(FX.order_lines(_topic(spark, base_dir, "order_detail")), "order-lines")
 
 
 def payments(spark, base_dir) -> DataFrame:
-    return FX.payments(_topic(spark, base_dir, "payment_info"))
+    """Typed payments, parsed once into a stage table."""
+    return materialize(FX.payments(_topic(spark, base_dir, "payment_info")), "payments")
 
 
 # -- typed facts -----------------------------------------------------------------------------

@@ -27,8 +27,8 @@ def app_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Accepted lines with the repaired new-visitor flag."""
-    return BL.repaired_lines(app_log(spark, base_dir))
+    """Accepted lines (parsed once into a stage table) with the repaired new-visitor flag."""
+    return BL.staged_lines(app_log(spark, base_dir))
 
 
 # -- cleaning and splitting ------------------------------------------------------------------

@@ -73,3 +73,17 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     if version is None:
         return None
     return spark.read.parquet(version_folder(root, version))
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet stage table in the shared work folder and read it back.
+
+    Used where several branches of a job consume the same costly input
+    (parsed JSON): they then read compact columns instead of each parsing
+    the raw text again, and lineage is cut at the stage.
+    """
+    from quayside.session import fresh_folder
+
+    path = fresh_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

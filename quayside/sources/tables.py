@@ -33,12 +33,27 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def spread_if_few_splits(df: DataFrame) -> DataFrame:
+    """Spread an input read in fewer splits than the cluster has cores over all of them.
+
+    JSON parsing is the costly step of every job, and a topic written as a
+    few large row groups would otherwise be parsed by a handful of tasks.
+    The check happens at planning time; inputs already split finely (the
+    normal case for a large topic) are left as they are, with no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_topic(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """A topic as a batch DataFrame of (topic_offset, received_at, payload)."""
     df = read_table(spark, base_dir, name)
-    return df.select(F.col("topic_offset").cast("bigint").alias("topic_offset"),
-                     F.col("received_at").cast("timestamp").alias("received_at"),
-                     F.col("payload").cast("string").alias("payload"))
+    df = df.select(F.col("topic_offset").cast("bigint").alias("topic_offset"),
+                   F.col("received_at").cast("timestamp").alias("received_at"),
+                   F.col("payload").cast("string").alias("payload"))
+    return spread_if_few_splits(df)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
