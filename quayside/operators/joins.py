@@ -39,3 +39,22 @@ def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: s
     cond: Column = (l2[left_key] == r2[right_key]) & (l2["_bucket"] == r2["_bucket"]) & \
         r2[right_ts].between(l2[left_ts] + F.lit(lower_ms), l2[left_ts] + F.lit(upper_ms))
     return l2.join(r2, cond, how).drop(l2["_bucket"]).drop(r2["_bucket"])
+
+
+def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int, key: str,
+                    buckets: int = 64, rank_name: str = "rank") -> DataFrame:
+    """The first ``k`` rows of each group under a total ``order``, with their rank (1-based).
+
+    Two levels, so no task sorts a whole group: rows are first ranked
+    within (group, hash bucket of ``key``) and only each bucket's first
+    ``k`` survive; the final ranking sees at most ``buckets * k`` rows per
+    group.  Exact, because every row of the global top k is also in the
+    top k of its own bucket.
+    """
+    from pyspark.sql import Window
+
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
+    local = Window.partitionBy(*group, bucket).orderBy(*order)
+    survivors = df.withColumn("_local", F.row_number().over(local)).where(F.col("_local") <= k).drop("_local")
+    final = Window.partitionBy(*group).orderBy(*order)
+    return survivors.withColumn(rank_name, F.row_number().over(final)).where(F.col(rank_name) <= k)

@@ -6,13 +6,13 @@ returns its result as a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions import time as TM
 from quayside.operators import facts as FX
 from quayside.operators import wide as W
-from quayside.operators.joins import interval_join
+from quayside.operators.joins import interval_join, top_k_per_group
 from quayside.session import ensure_settings
 from quayside.sinks.files import materialize
 from quayside.sources.tables import read_dimension, read_topic
@@ -232,9 +232,8 @@ def top_skus_daily(spark: SparkSession, base_dir: str, top_n: int = 10) -> DataF
     per_sku = (_wide_by_day(spark, base_dir).where(F.col("sku_id").isNotNull())
                .groupBy("day", "sku_id").agg(F.sum("split_total_amount").cast(MONEY).alias("revenue"),
                                              F.sum("sku_num").cast("bigint").alias("units")))
-    rank = F.row_number().over(Window.partitionBy("day").orderBy(F.desc_nulls_last("revenue"), "sku_id"))
-    return per_sku.withColumn("rank", rank).where(F.col("rank") <= top_n) \
-        .select("day", "rank", "sku_id", "revenue", "units")
+    top = top_k_per_group(per_sku, ["day"], [F.desc_nulls_last("revenue"), F.asc("sku_id")], top_n, key="sku_id")
+    return top.select("day", "rank", "sku_id", "revenue", "units")
 
 
 def payment_type_daily(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from quayside.functions import time as TM
 from quayside.operators import behaviour_log as BL
 from quayside.operators import visitor_stats as VS
 from quayside.operators import visits as V
+from quayside.operators.joins import top_k_per_group
 from quayside.session import ensure_settings
 from quayside.sources.tables import read_dimension, read_topic
 
@@ -174,8 +175,8 @@ def launch_stats_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 def top_devices_daily(spark: SparkSession, base_dir: str, top_n: int = 10) -> DataFrame:
     """The busiest devices per day; a top-k report, so the limit is the feature."""
     pv = BL.page_events(lines(spark, base_dir)).groupBy("day", "mid").agg(F.count("*").alias("pv"))
-    rank = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("pv"), F.asc("mid")))
-    return pv.withColumn("rank", rank).where(F.col("rank") <= top_n).select("day", "rank", "mid", "pv")
+    top = top_k_per_group(pv, ["day"], [F.desc("pv"), F.asc("mid")], top_n, key="mid")
+    return top.select("day", "rank", "mid", "pv")
 
 
 def search_keywords_daily(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -245,3 +245,32 @@ def test_upsert_keeps_untouched_columns_and_deletes(spark):
     after = {r["id"]: r["cols"] for r in changes.dim_upsert_with_deletes(spark, base).collect()
              if r["sink_table"] == "dim_x"}
     assert after == {"2": {"id": "2", "name": "c"}}
+
+
+def test_dimension_tables_are_created_once(spark):
+    from quayside.operators.changes import dim_table_specs
+    from quayside.sinks.dimensions import create_dimension_tables
+    from pyspark.sql import functions as F
+    root = tempfile.mkdtemp(prefix="dims-")
+    rules = spark.read.parquet(os.path.join(folder(table_process=RULES), "table_process.parquet"))
+    specs = dim_table_specs(rules.withColumn("sink_table", F.lit("dim_case_table")))
+    assert create_dimension_tables(spark, specs, root) == ["dim_case_table"]
+    create_dimension_tables(spark, specs, root)
+    table = spark.table("dim_case_table")
+    assert table.columns == ["id", "name", " size"]
+    assert {f.name: f.dataType.simpleString() for f in table.schema.fields} == \
+        {"id": "string", "name": "string", " size": "string"}
+    props = {r["key"]: r["value"] for r in spark.sql("SHOW TBLPROPERTIES dim_case_table").collect()}
+    assert props["primary_key"] == "id"
+
+
+def test_forwarded_line_changes_only_the_new_flag(spark):
+    from quayside.operators import behaviour_log as BL
+    rows = [{"common": {"mid": "m", "is_new": "1", "x": [1, 2]}, "page": {"page_id": "p"}, "ts": BASE_TS,
+             "ext": {"k": "v"}},
+            {"common": {"mid": "m", "is_new": "1"}, "page": {"page_id": "p"}, "ts": BASE_TS + DAY}]
+    lines = BL.repaired_lines(spark.read.parquet(os.path.join(folder(app_log=topic(rows)), "app_log.parquet")))
+    out = {r["topic_offset"]: json.loads(r["p"]) for r in
+           lines.select("topic_offset", BL.rewritten_payload(lines).alias("p")).collect()}
+    assert out[0] == rows[0]
+    assert out[1]["common"]["is_new"] == "0" and out[1]["page"] == rows[1]["page"] and out[1]["ts"] == BASE_TS + DAY
