@@ -181,7 +181,7 @@ def top_devices_daily(spark: SparkSession, base_dir: str, top_n: int = 10) -> Da
 
 def search_keywords_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     pe = BL.page_events(lines(spark, base_dir)).where(F.col("page_item_type") == "keyword")
-    kw = F.lower(F.regexp_replace(F.col("page_item"), r"^\s+|\s+$", ""))
+    kw = F.lower(F.regexp_replace(F.col("page_item"), r"(?U)^\s+|\s+$", ""))
     return (pe.withColumn("keyword", kw).where(F.col("keyword").isNotNull() & (F.col("keyword") != ""))
             .groupBy("day", "keyword").agg(F.count("*").alias("searches"),
                                            F.countDistinct("mid").alias("devices")))

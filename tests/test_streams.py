@@ -89,3 +89,22 @@ def test_dimension_change_reaches_only_later_lines(spark, sf0001):
     names = {(r["batch"], r["sku_name"]) for r in got.collect()}
     assert ("old name" in {n for b, n in names if b == 0})
     assert all(n == "new name" for b, n in names if b >= 1)
+
+
+def test_streamed_state_merge_equals_batch_merge(spark, sf001):
+    from quayside.plans import changes
+    from quayside.sinks.files import read_current
+    folder, files = _chunks(spark, os.path.join(sf001, "db_changes.parquet"), 3)
+    source = os.path.join(folder, "topic")
+    os.makedirs(source)
+    out = os.path.join(folder, "out")
+    for path in files:
+        shutil.copy(path, source)
+        J.await_all(J.start_state_merge(
+            spark, source, "order_info", changes.ORDER_STATE_COLUMNS,
+            lambda: changes.fact_cells(spark, sf001, "order_info", changes.ORDER_STATE_COLUMNS), out,
+            trigger_files=1))
+    current = read_current(spark, os.path.join(out, "state"))
+    streamed = changes.order_state_rows(current.select(F.col("sink_table").alias("table"),
+                                                       F.col("id").alias("key"), "cols"))
+    assert sorted(spark_rows(streamed)) == sorted(spark_rows(changes.order_state_merge(spark, sf001)))
