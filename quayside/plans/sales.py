@@ -290,3 +290,30 @@ def approx_distinct_buyers_daily(spark: SparkSession, base_dir: str) -> DataFram
     o = orders(spark, base_dir).withColumn("day", TM.date_part(F.col("create_time")))
     return o.groupBy("day", "province_id").agg(
         F.approx_count_distinct("user_id", 0.01).cast("double").alias("buyers_est"))
+
+
+def conversion_funnel_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC day: logged-in users who viewed a product's detail page, and how many bought it that day.
+
+    Views are page views of 'good_detail' with a product item by a device
+    logged in as ``uid``; purchases are wide-order lines of the same user
+    and product whose order time falls on the same UTC day.  Both sides are
+    reduced to distinct (day, user, product) before the join.
+    """
+    from quayside.operators import behaviour_log as BL
+    from quayside.plans import traffic
+
+    views = (BL.page_events(traffic.lines(spark, base_dir))
+             .where((F.col("page_id") == "good_detail") & (F.col("page_item_type") == "sku_id")
+                    & F.col("uid").isNotNull() & (F.col("uid") != "") & F.col("page_item").isNotNull())
+             .select("day", "uid", F.col("page_item").alias("sku")).distinct())
+    buys = (order_wide_rows(spark, base_dir)
+            .where(F.col("user_id").isNotNull() & F.col("sku_id").isNotNull())
+            .select(TM.utc_day(F.col("order_ts")).alias("day"), F.col("user_id").cast("string").alias("uid"),
+                    F.col("sku_id").cast("string").alias("sku"), F.lit(True).alias("bought")).distinct())
+    j = views.join(buys, ["day", "uid", "sku"], "left")
+    return j.groupBy("day").agg(
+        F.countDistinct("uid").alias("viewers"), F.count("*").alias("viewed_products"),
+        F.countDistinct(F.when(F.col("bought"), F.col("uid"))).alias("buyers"),
+        F.count("bought").alias("bought_products"),
+        (F.count("bought") / F.count("*")).alias("product_conversion"))

@@ -274,3 +274,18 @@ def test_forwarded_line_changes_only_the_new_flag(spark):
            lines.select("topic_offset", BL.rewritten_payload(lines).alias("p")).collect()}
     assert out[0] == rows[0]
     assert out[1]["common"]["is_new"] == "0" and out[1]["page"] == rows[1]["page"] and out[1]["ts"] == BASE_TS + DAY
+
+
+def test_conversion_funnel_counts_same_day_purchases_of_viewed_products(spark):
+    def detail(uid, sku, ts):
+        return {"common": {"mid": f"m{uid}", "uid": uid, "ch": "web", "vc": "v1", "ar": "1", "is_new": "0"},
+                "page": {"page_id": "good_detail", "item_type": "sku_id", "item": str(sku)}, "ts": ts}
+    views = [detail("1", 5, BASE_TS + 1000), detail("1", 6, BASE_TS + 2000), detail("2", 5, BASE_TS + 3000),
+             detail("1", 5, BASE_TS + 4000), detail("3", 5, BASE_TS + DAY)]
+    orders = [order(1, "2024-03-04 12:00:10", user_id=1), order(2, "2024-03-06 12:00:10", user_id=3)]
+    lines = [line(10, 1, "2024-03-04 12:00:10", sku=5), line(11, 2, "2024-03-06 12:00:10", sku=5)]
+    base = folder(app_log=topic(views), order_info=topic(orders), order_detail=topic(lines),
+                  payment_info=topic([]))
+    got = {r["day"]: (r["viewers"], r["viewed_products"], r["buyers"], r["bought_products"])
+           for r in sales.conversion_funnel_daily(spark, base).collect()}
+    assert got == {dt.date(2024, 3, 4): (2, 3, 1, 1), dt.date(2024, 3, 5): (1, 1, 0, 0)}
