@@ -108,3 +108,26 @@ def test_streamed_state_merge_equals_batch_merge(spark, sf001):
     streamed = changes.order_state_rows(current.select(F.col("sink_table").alias("table"),
                                                        F.col("id").alias("key"), "cols"))
     assert sorted(spark_rows(streamed)) == sorted(spark_rows(changes.order_state_merge(spark, sf001)))
+
+
+def test_topic_sink_routes_messages_by_column(spark):
+    from quayside.sinks.topics import start_topic_sink, write_topic
+    folder = tempfile.mkdtemp(prefix="topics-")
+    rows = spark.createDataFrame([("a", '{"id":1}'), ("b", '{"id":2}'), ("a", '{"id":3}')], "sink string, data string")
+    write_topic(rows, os.path.join(folder, "batch"), value="data", topic_column="sink")
+    got = spark.read.parquet(os.path.join(folder, "batch"))
+    assert sorted((r["topic"], r["value"]) for r in got.collect()) == [("a", '{"id":1}'), ("a", '{"id":3}'), ("b", '{"id":2}')]
+    rows.write.parquet(os.path.join(folder, "src"))
+    stream = spark.readStream.schema("sink string, data string").parquet(os.path.join(folder, "src"))
+    q = start_topic_sink(stream, os.path.join(folder, "ck"), os.path.join(folder, "out"), value="data",
+                         topic_column="sink")
+    q.processAllAvailable()
+    q.stop()
+    assert spark.read.parquet(os.path.join(folder, "out")).count() == 3
+
+
+def test_late_rows_are_counted(spark, sf001):
+    split = os.path.join(tempfile.mkdtemp(prefix="late-"), "split")
+    J.await_all(*J.start_log_split(spark, os.path.join(sf001, "app_log.parquet"), split))
+    dropped = J.await_all(J.start_bounce(spark, split, os.path.dirname(split)))
+    assert all(isinstance(v, int) and v >= 0 for v in dropped.values())
