@@ -43,7 +43,7 @@ def unique_visit_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     run = fresh_folder(spark, "unique_visit_stream")
     split = _run_split(spark, base_dir, run)
     J.await_all(J.start_unique_visit(spark, split, run))
-    return spark.read.schema(J.UV_SCHEMA).parquet(os.path.join(run, "uv"))
+    return spark.read.schema(J.UV_SCHEMA).parquet(os.path.join(run, "uv")).select(*J.UV_COLUMNS)
 
 
 def bounce_detect_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def bounce_detect_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     run = fresh_folder(spark, "bounce_detect_stream")
     split = _run_split(spark, base_dir, run)
     J.await_all(J.start_bounce(spark, split, run))
-    return spark.read.parquet(os.path.join(run, "bounce"))
+    return spark.read.parquet(os.path.join(run, "bounce")).select(*J.BOUNCE_COLUMNS)
 
 
 def visitor_stats_stream(spark: SparkSession, base_dir: str) -> DataFrame:
