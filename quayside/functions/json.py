@@ -49,10 +49,6 @@ def is_object(v: Column) -> Column:
     return F.coalesce(F.try_variant_get(v, "$", "struct<>").isNotNull(), F.lit(False))
 
 
-def is_array(v: Column) -> Column:
-    return F.coalesce(F.try_variant_get(v, "$", "array<variant>").isNotNull(), F.lit(False))
-
-
 def is_string(v: Column) -> Column:
     return F.coalesce(kind(v) == "STRING", F.lit(False))
 

@@ -52,12 +52,6 @@ def local_text_to_ms(text: Column, offset: str = SOURCE_OFFSET) -> Column:
     return F.when(ok, F.unix_millis(parsed))
 
 
-def local_wallclock(text: Column) -> Column:
-    """'yyyy-MM-dd HH:mm:ss' text -> timestamp_ntz of the same wall-clock time; null if unreadable."""
-    ok = text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
-    return F.when(ok, F.try_to_timestamp(text, F.lit(DATETIME_FORMAT)).cast("timestamp_ntz"))
-
-
 def date_part(text: Column) -> Column:
     """The date in the first ten characters of business-time text; null if unreadable."""
     head = F.substring(text, 1, 10)

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from quayside.functions import json as J
 from quayside.functions import time as TM
 
-REJECT_REASONS = ("empty", "malformed", "no_common", "no_mid", "no_ts")
 START_INTEGERS = ("loading_time", "open_ad_id", "open_ad_ms", "open_ad_skip_ms")
 # Typed columns of a usable line (everything but the raw text and the parsed variant).
 LINE_COLUMNS = ("topic_offset", "received_at", "ts", "day", "mid", "is_new_raw", "ch", "vc", "ar", "uid",

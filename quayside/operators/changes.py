@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from quayside.functions import json as J
 from quayside.operators.joins import broadcast_if_small
 
+# Sink types that route a change, and where to.
 ROUTED_TARGETS = {"kafka": "fact", "hbase": "dim"}
-REJECT_REASONS = ("malformed", "no_table", "no_data")
 
 
 def classify_changes(topic: DataFrame) -> DataFrame:
@@ -75,7 +75,9 @@ def prune_columns(data: Column, sink_columns: Column) -> Column:
 def route(changes: DataFrame, rules: DataFrame) -> DataFrame:
     """Routed changes: target 'fact' or 'dim', the sink table and the pruned data."""
     m = match_rules(changes, rules)
-    target = F.when(F.col("sink_type") == "kafka", F.lit("fact")).when(F.col("sink_type") == "hbase", F.lit("dim"))
+    target = F.lit(None).cast("string")
+    for sink_type, name in ROUTED_TARGETS.items():
+        target = F.when(F.col("sink_type") == sink_type, F.lit(name)).otherwise(target)
     return m.withColumn("target", target).where(F.col("target").isNotNull()).select(
         "topic_offset", "target", "sink_table", "source_table", "change_type",
         prune_columns(F.col("data"), F.col("sink_columns")).alias("data"))

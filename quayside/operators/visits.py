@@ -15,7 +15,6 @@ from quayside.functions import time as TM
 from quayside.operators import behaviour_log as BL
 
 BOUNCE_TIMEOUT_MS = 10_000
-ENTRY_FIELDS = ("topic_offset", "mid", "ts", "day", "page_id", "is_new", "ch", "vc", "ar")
 
 
 def is_entry():

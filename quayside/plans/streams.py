@@ -19,7 +19,6 @@ from quayside.operators import visitor_stats as VS
 from quayside.plans import sales as sales_plan
 from quayside.plans import traffic as traffic_plan
 from quayside.session import ensure_settings, fresh_folder, work_root
-from quayside.sinks.files import read_current
 from quayside.sinks.tables import load_in_batches
 from quayside.sources.tables import DIMENSION_TABLES, read_dimension, read_rules, read_table, table_path
 from quayside.streaming import jobs as J
@@ -153,8 +152,3 @@ def visitor_stats_restart(spark: SparkSession, base_dir: str) -> DataFrame:
     load_visitor_stats(stats, table)
     return spark.read.parquet(table).select(*VS.COLUMNS)
 
-
-def current_dimensions(spark: SparkSession, dims_root: str) -> DataFrame | None:
-    """The published dimension rows (sink_table, id, cols), or None before the first version."""
-    return read_current(spark, dims_root)
-
