@@ -26,6 +26,7 @@ def _topic(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def dimensions(spark: SparkSession, base_dir: str) -> W.Dimensions:
+    """The five lookup tables of the wide-order job."""
     return W.Dimensions(*[read_dimension(spark, base_dir, n) for n in (
         "dim_user_info", "dim_base_province", "dim_sku_info", "dim_base_category3", "dim_base_trademark")])
 
@@ -48,16 +49,19 @@ def payments(spark, base_dir) -> DataFrame:
 # -- typed facts -----------------------------------------------------------------------------
 
 def order_info_typed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed orders with their event time."""
     return orders(spark, base_dir).select(
         "topic_offset", "id", "user_id", "province_id", *FX.ORDER_MONEY,
         "order_status", "create_time", "operate_time", "expire_time", "create_ts")
 
 
 def order_detail_typed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed order lines with their event time."""
     return lines(spark, base_dir)
 
 
 def payment_info_typed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed payments with payment and callback times."""
     return payments(spark, base_dir).select(
         "topic_offset", "id", "order_id", "user_id", "total_amount", "payment_type", "payment_status",
         "subject", "create_time", "callback_time", "create_ts", "callback_ts")
@@ -66,6 +70,7 @@ def payment_info_typed(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- wide tables -----------------------------------------------------------------------------
 
 def enriched_pairs(spark: SparkSession, base_dir: str, same_day: bool = False) -> DataFrame:
+    """Order and line message pairs within the time condition, with every lookup applied."""
     dims = dimensions(spark, base_dir)
     o = W.enrich_orders(FX.timed(orders(spark, base_dir)), dims)
     ln = W.enrich_lines(FX.timed(lines(spark, base_dir)), dims)
@@ -78,14 +83,17 @@ def order_wide_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def order_wide(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wide order-line rows: orders joined with their lines within ±5 s and enriched from five dimensions."""
     return order_wide_rows(spark, base_dir).drop("order_ts")
 
 
 def order_wide_same_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wide rows where a line joins its order on the same calendar day instead of within ±5 s."""
     return W.wide_rows(enriched_pairs(spark, base_dir, same_day=True)).drop("order_ts")
 
 
 def payment_wide(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments joined with the wide rows of their order placed up to 30 minutes before."""
     pays = FX.timed(payments(spark, base_dir))
     return W.payment_wide_rows(W.payment_pairs(pays, order_wide_rows(spark, base_dir)))
 
@@ -128,6 +136,7 @@ def _in_range_payments(o: DataFrame, p: DataFrame) -> DataFrame:
 
 
 def unpaid_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders without a payment between 5 s before and 30 minutes after ordering."""
     o = FX.first_per_id(FX.timed(orders(spark, base_dir)))
     p = FX.first_per_id(FX.timed(payments(spark, base_dir)))
     paid = _in_range_payments(o, p).select("id").distinct()
@@ -140,6 +149,7 @@ def unpaid_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def orphan_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments whose order never appears in the order stream."""
     p = FX.first_per_id(payments(spark, base_dir))
     known = orders(spark, base_dir).select(F.col("id").alias("order_id")).distinct()
     orphans = p.join(known, "order_id", "left_anti")
@@ -147,6 +157,7 @@ def orphan_payments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dim_miss_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per lookup of the wide-order job: rows considered, null keys and keys without a dimension row."""
     pairs = enriched_pairs(spark, base_dir)
 
     def stats(name, key, hit, scope=None):
@@ -167,6 +178,7 @@ def dim_miss_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def order_split_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per order: its total against its lines' split totals plus freight."""
     o = FX.first_per_id(orders(spark, base_dir))
     per_order = (FX.first_per_id(lines(spark, base_dir)).where(F.col("order_id").isNotNull())
                  .groupBy("order_id").agg(F.count("*").alias("lines"),
@@ -179,6 +191,7 @@ def order_split_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dim_key_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current product row for every product referenced by order lines."""
     keys = lines(spark, base_dir).where(F.col("sku_id").isNotNull()).select("sku_id").distinct()
     skus = read_dimension(spark, base_dir, "dim_sku_info").select(
         F.col("id").alias("_sid"), "sku_name", "spu_id", "tm_id", "category3_id")
@@ -194,6 +207,7 @@ def _wide_by_day(spark, base_dir) -> DataFrame:
 
 
 def province_sales_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders, lines, revenue and buyers per day and province."""
     return _wide_by_day(spark, base_dir).groupBy("day", "province_id").agg(
         F.first("province_name", ignorenulls=True).alias("province_name"),
         F.countDistinct("order_id").alias("orders"), F.count("*").alias("lines"),
@@ -202,6 +216,7 @@ def province_sales_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sku_sales_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines, units, orders, revenue and discounts per day and product."""
     discount = F.coalesce("split_activity_amount", F.lit(0)) + F.coalesce("split_coupon_amount", F.lit(0))
     return _wide_by_day(spark, base_dir).groupBy("day", "sku_id").agg(
         F.count("*").alias("lines"), F.sum("sku_num").cast("bigint").alias("units"),
@@ -211,6 +226,7 @@ def sku_sales_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def category_trademark_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units, revenue and orders per day, category and trademark, with their names."""
     return _wide_by_day(spark, base_dir).groupBy("day", "category3_id", "tm_id").agg(
         F.first("category3_name", ignorenulls=True).alias("category3_name"),
         F.first("tm_name", ignorenulls=True).alias("tm_name"),
@@ -220,6 +236,7 @@ def category_trademark_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def buyer_gender_age_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders, revenue and buyers per day, buyer gender and ten-year age band."""
     band = (F.floor(F.col("user_age") / 10) * 10).cast("int")
     return _wide_by_day(spark, base_dir).withColumn("age_band", band).groupBy("day", "user_gender", "age_band") \
         .agg(F.countDistinct("order_id").alias("orders"),
@@ -237,6 +254,7 @@ def top_skus_daily(spark: SparkSession, base_dir: str, top_n: int = 10) -> DataF
 
 
 def payment_type_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments, amount, orders and callbacks per day and payment type."""
     p = FX.first_per_id(payments(spark, base_dir)).withColumn("day", TM.date_part(F.col("create_time")))
     return p.groupBy("day", "payment_type").agg(
         F.count("*").alias("payments"), F.sum("total_amount").cast(MONEY).alias("amount"),
@@ -245,6 +263,7 @@ def payment_type_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def payment_latency_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per order day: the share paid within 30 minutes and the mean time to pay."""
     o = FX.first_per_id(FX.timed(orders(spark, base_dir)))
     p = FX.first_per_id(FX.timed(payments(spark, base_dir)))
     earliest = _in_range_payments(o, p).groupBy("id").agg(F.min(F.col("pts") - F.col("ots")).alias("lat_ms"))
@@ -256,6 +275,7 @@ def payment_latency_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def new_buyers_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Buyers per day and how many buy for the first time in the data."""
     o = FX.first_per_id(FX.timed(orders(spark, base_dir))).where(F.col("user_id").isNotNull()) \
         .withColumn("day", TM.date_part(F.col("create_time")))
     first = o.groupBy("user_id").agg(TM.date_part(F.min("create_time")).alias("first_day"))
@@ -279,6 +299,7 @@ def order_window_stats(spark: SparkSession, base_dir: str, window_ms: int = 10_0
 
 
 def user_purchase_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per buyer: orders, amount, first and last order time and provinces."""
     o = FX.first_per_id(FX.timed(orders(spark, base_dir))).where(F.col("user_id").isNotNull())
     return o.groupBy("user_id").agg(
         F.count("*").alias("orders"), F.sum("total_amount").cast(MONEY).alias("amount"),
@@ -287,6 +308,7 @@ def user_purchase_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_buyers_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct buyers per day and province (HyperLogLog++)."""
     o = orders(spark, base_dir).withColumn("day", TM.date_part(F.col("create_time")))
     return o.groupBy("day", "province_id").agg(
         F.approx_count_distinct("user_id", 0.01).cast("double").alias("buyers_est"))

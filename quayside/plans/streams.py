@@ -38,6 +38,7 @@ def log_split_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unique_visit_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily unique visitors as a stream: each device's first-arriving entry of each day."""
     ensure_settings(spark)
     run = fresh_folder(spark, "unique_visit_stream")
     split = _run_split(spark, base_dir, run)
@@ -77,6 +78,7 @@ def raw_log_archive(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def snapshot_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five dimension snapshots as cells, the starting point of the routed upserts."""
     cells = None
     for name in DIMENSION_TABLES:
         c = CH.snapshot_cells(read_table(spark, base_dir, name), name)

@@ -23,6 +23,7 @@ LATE_DELAY_MS = 10_000
 
 
 def app_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The behaviour-log topic."""
     ensure_settings(spark)
     return read_topic(spark, base_dir, "app_log")
 
@@ -35,51 +36,63 @@ def lines(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- cleaning and splitting ------------------------------------------------------------------
 
 def log_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Launch, page and impression records (kind, offset, position, device, new flag, page, ts, item)."""
     return BL.split_records(lines(spark, base_dir))
 
 
 def log_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines that cannot be processed, with the first reason that applies."""
     return BL.rejected_lines(app_log(spark, base_dir)).select("topic_offset", "received_at", "reason")
 
 
 def new_visitor_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each usable line's new-visitor claim and its repaired value (new only on the first claimed day)."""
     return lines(spark, base_dir).select("topic_offset", "mid", "day", "is_new_raw", "is_new")
 
 
 def start_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """App launches with their entry point, loading and ad timings."""
     return BL.start_records(lines(spark, base_dir))
 
 
 def page_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every non-launch line: device fields, page fields and the number of impressions."""
     return BL.page_records(lines(spark, base_dir))
 
 
 def display_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per displayed item, tagged with the page it was shown on."""
     return BL.display_records(lines(spark, base_dir)).drop("day")
 
 
 def session_entries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Page views that open a session (no previous page)."""
     return V.session_entries(lines(spark, base_dir))
 
 
 def unique_visit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each device's first session entry of each UTC day."""
     return V.unique_visits(lines(spark, base_dir))
 
 
 def bounce_detect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Session entries with no further page view of the device within 10 seconds."""
     return V.bounces(lines(spark, base_dir), V.BOUNCE_TIMEOUT_MS)
 
 
 def bounce_detect_30min(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Session entries with no further page view of the device within 30 minutes."""
     return V.bounces(lines(spark, base_dir), BOUNCE_TIMEOUT_30MIN_MS).select(
         "topic_offset", "mid", "ts", "day", "page_id")
 
 
 def visitor_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unique visits, page views, sessions, bounces and time on page per 10-second window and visitor dimensions."""
     return VS.for_table(VS.visitor_stats(lines(spark, base_dir), window_ms=10_000))
 
 
 def visitor_stats_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The visitor statistics per UTC day."""
     return VS.for_table(VS.visitor_stats(lines(spark, base_dir), window_ms=TM.MS_PER_DAY))
 
 
@@ -95,12 +108,14 @@ def raw_log_archive(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- daily reports ---------------------------------------------------------------------------
 
 def hourly_active_devices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct devices and page views per UTC hour and channel."""
     pe = BL.page_events(lines(spark, base_dir))
     return (pe.groupBy(TM.instant(TM.floor_to(F.col("ts"), 3_600_000)).alias("hour_start"), "ch")
             .agg(F.countDistinct("mid").alias("devices"), F.count("*").alias("pv")))
 
 
 def page_view_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per page and day: views, devices, time on page and sessions started there."""
     pe = BL.page_events(lines(spark, base_dir))
     return pe.groupBy("day", "page_id").agg(
         F.count("*").alias("pv"), F.countDistinct("mid").alias("devices"),
@@ -109,16 +124,19 @@ def page_view_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def page_transition_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Moves from one page to the next per day, for path analysis."""
     pe = BL.page_events(lines(spark, base_dir)).where(~V.is_entry())
     return (pe.groupBy("day", F.col("last_page_id").alias("from_page"), F.col("page_id").alias("to_page"))
             .agg(F.count("*").alias("moves"), F.countDistinct("mid").alias("devices")))
 
 
 def device_sessions_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per device and day: sessions, pages and time on page, and the largest session."""
     return V.device_sessions_daily(lines(spark, base_dir))
 
 
 def channel_daily_active(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per channel and day: active devices, new devices and launches."""
     ln = lines(spark, base_dir)
     return ln.groupBy("day", "ch").agg(
         F.countDistinct("mid").alias("active"),
@@ -127,6 +145,7 @@ def channel_daily_active(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def new_device_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per cohort day of newly seen devices: how many came back the next day."""
     ln = lines(spark, base_dir)
     cohorts = BL.first_claim_days(ln)
     active = ln.select("mid", "day").distinct()
@@ -138,6 +157,7 @@ def new_device_retention(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def bounce_rate_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sessions, bounces and bounce rate per day and channel."""
     ln = lines(spark, base_dir)
     entries = V.session_entries(ln).select("day", "ch", F.lit(1).alias("s"), F.lit(0).alias("b"))
     bounced = V.bounces(ln, V.BOUNCE_TIMEOUT_MS).select("day", "ch", F.lit(0).alias("s"), F.lit(1).alias("b"))
@@ -147,12 +167,14 @@ def bounce_rate_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def display_item_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Impressions of each product per day and display type, with the pages they appeared on."""
     shows = BL.display_records(lines(spark, base_dir)).where(F.col("item_type") == "sku_id")
     return shows.groupBy("day", "item", "display_type").agg(
         F.count("*").alias("impressions"), F.countDistinct("topic_offset").alias("pages"))
 
 
 def display_to_detail_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product and day: impressions and product-detail page views."""
     ln = lines(spark, base_dir)
     shows = (BL.display_records(ln).where(F.col("item_type") == "sku_id")
              .select("day", "item", F.lit(1).alias("imp"), F.lit(0).alias("det")))
@@ -165,6 +187,7 @@ def display_to_detail_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def launch_stats_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Launches per day and entry point, with devices, mean loading time and ad skips."""
     starts = BL.start_records(lines(spark, base_dir)).withColumn("day", TM.utc_day(F.col("ts")))
     return starts.groupBy("day", "entry").agg(
         F.count("*").alias("launches"), F.countDistinct("mid").alias("devices"),
@@ -180,6 +203,7 @@ def top_devices_daily(spark: SparkSession, base_dir: str, top_n: int = 10) -> Da
 
 
 def search_keywords_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Searches and searching devices per day and keyword (trimmed, lower-cased)."""
     pe = BL.page_events(lines(spark, base_dir)).where(F.col("page_item_type") == "keyword")
     kw = F.lower(F.regexp_replace(F.col("page_item"), r"(?U)^\s+|\s+$", ""))
     return (pe.withColumn("keyword", kw).where(F.col("keyword").isNotNull() & (F.col("keyword") != ""))
@@ -188,6 +212,7 @@ def search_keywords_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def area_traffic_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Page views and devices per day and area, labelled with the province name."""
     pe = BL.page_events(lines(spark, base_dir))
     agg = pe.groupBy("day", "ar").agg(F.count("*").alias("pv"), F.countDistinct("mid").alias("devices"))
     provinces = read_dimension(spark, base_dir, "dim_base_province").select(
@@ -196,6 +221,7 @@ def area_traffic_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def version_adoption_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day: each app version's devices and share of the day's active devices."""
     ln = lines(spark, base_dir).select("day", "vc", "mid")
     per_version = ln.groupBy("day", "vc").agg(F.countDistinct("mid").alias("devices"))
     per_day = ln.groupBy("day").agg(F.countDistinct("mid").alias("day_devices"))
@@ -204,6 +230,7 @@ def version_adoption_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def error_lines_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Client errors per day and error code: lines, devices and lines on pages."""
     ln = lines(spark, base_dir).where(F.col("has_err"))
     return ln.groupBy("day", "error_code").agg(
         F.count("*").alias("lines"), F.countDistinct("mid").alias("devices"),
@@ -235,11 +262,13 @@ def late_log_audit(spark: SparkSession, base_dir: str, delay_ms: int = LATE_DELA
 # -- approximate dashboards ------------------------------------------------------------------
 
 def approx_daily_devices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct devices per day and channel (HyperLogLog++, 1% standard error)."""
     ln = lines(spark, base_dir)
     return ln.groupBy("day", "ch").agg(F.approx_count_distinct("mid", 0.01).cast("double").alias("devices_est"))
 
 
 def approx_page_duration_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of time on page per page."""
     pe = BL.page_events(lines(spark, base_dir)).where(F.col("during_time").isNotNull())
     q = F.percentile_approx("during_time", [0.5, 0.9, 0.99], 10_000)
     return (pe.groupBy("page_id").agg(F.count("*").alias("pv"), q.alias("q"))
@@ -261,5 +290,6 @@ def approx_top_display_items(spark: SparkSession, base_dir: str, share: float =
 
 
 def device_user_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Devices and logged-in users joined into connected identity groups."""
     from quayside.operators.identity import device_user_groups as groups
     return groups(lines(spark, base_dir))
