@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions import json as J
 from quayside.functions import time as TM
 from quayside.operators import facts as FX
 from quayside.operators import wide as W
@@ -192,7 +193,10 @@ def order_split_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dim_key_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current product row for every product referenced by order lines."""
-    keys = lines(spark, base_dir).where(F.col("sku_id").isNotNull()).select("sku_id").distinct()
+    parsed = J.with_parsed(_topic(spark, base_dir, "order_detail"), keep=["topic_offset"])
+    keys = (parsed.where(J.is_object(F.col("v")))
+            .select(J.integer(J.field(F.col("v"), "$.sku_id")).alias("sku_id"))
+            .where(F.col("sku_id").isNotNull()).distinct())
     skus = read_dimension(spark, base_dir, "dim_sku_info").select(
         F.col("id").alias("_sid"), "sku_name", "spu_id", "tm_id", "category3_id")
     j = keys.join(skus, keys["sku_id"].cast("string") == skus["_sid"], "left")

@@ -178,7 +178,12 @@ FROM od JOIN (SELECT order_id, count(*) AS n, sum(split_total_amount) AS s FROM
 
 DIM_KEY_LOOKUP = FACTS_CTE + """
 SELECT k.sku_id, sk.id IS NOT NULL AS found, sk.sku_name, sk.spu_id, sk.tm_id, sk.category3_id
-FROM (SELECT DISTINCT sku_id FROM l WHERE sku_id IS NOT NULL) k LEFT JOIN sk ON sk.id = CAST(k.sku_id AS VARCHAR)
+FROM (
+  SELECT DISTINCT CASE WHEN json_type(j, '$.sku_id') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(j->>'$.sku_id' AS BIGINT) END AS sku_id
+  FROM (SELECT CASE WHEN json_valid(payload) THEN payload::JSON END AS j FROM order_detail)
+  WHERE json_type(j) = 'OBJECT'
+) k LEFT JOIN sk ON sk.id = CAST(k.sku_id AS VARCHAR)
+WHERE k.sku_id IS NOT NULL
 """
 
 PROVINCE_SALES_DAILY = WIDE_CTE + """

@@ -14,9 +14,9 @@ from quayside.functions import time as TM
 from quayside.operators import behaviour_log as BL
 from quayside.operators import visitor_stats as VS
 from quayside.operators import visits as V
-from quayside.operators.joins import top_k_per_group
+from quayside.operators.joins import broadcast_if_small, top_k_per_group
 from quayside.session import ensure_settings
-from quayside.sources.tables import read_dimension, read_topic
+from quayside.sources.tables import read_table, read_topic
 
 BOUNCE_TIMEOUT_30MIN_MS = 1_800_000
 LATE_DELAY_MS = 10_000
@@ -215,9 +215,9 @@ def area_traffic_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Page views and devices per day and area, labelled with the province name."""
     pe = BL.page_events(lines(spark, base_dir))
     agg = pe.groupBy("day", "ar").agg(F.count("*").alias("pv"), F.countDistinct("mid").alias("devices"))
-    provinces = read_dimension(spark, base_dir, "dim_base_province").select(
+    provinces = read_table(spark, base_dir, "dim_base_province").select(
         F.col("id").alias("ar"), F.col("name").alias("province_name"))
-    return agg.join(F.broadcast(provinces), "ar", "left").select("day", "ar", "province_name", "pv", "devices")
+    return agg.join(broadcast_if_small(provinces), "ar", "left").select("day", "ar", "province_name", "pv", "devices")
 
 
 def version_adoption_daily(spark: SparkSession, base_dir: str) -> DataFrame:
