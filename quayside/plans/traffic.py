@@ -97,7 +97,7 @@ def visitor_stats_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def raw_log_archive(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw lines verbatim with their arrival day; see sinks.archive for the writer."""
+    """Raw lines verbatim with their arrival day (the streaming archive writes them as text per day)."""
     topic = app_log(spark, base_dir)
     dtype = dict(topic.dtypes)["received_at"]
     return topic.where(F.col("payload").isNotNull()).select(
