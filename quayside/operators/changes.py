@@ -138,14 +138,21 @@ def last_write_wins(cells: DataFrame, deletes_remove: bool = False) -> DataFrame
     value = F.when(F.col("value") == "", None).otherwise(F.col("value"))
     winners = cells.groupBy("table", "key", "column").agg(F.max(F.struct("seq", value.alias("value"))).alias("w"))
     entry = F.when(F.col("w.value").isNotNull(), F.struct(F.col("column").alias("k"), F.col("w.value").alias("v")))
-    return winners.groupBy("table", "key").agg(F.map_from_entries(F.collect_list(entry)).alias("cols"))
+    written = F.struct(F.col("column").alias("k"), F.col("w.seq").alias("v"))
+    return winners.groupBy("table", "key").agg(F.map_from_entries(F.collect_list(entry)).alias("cols"),
+                                               F.map_from_entries(F.collect_list(written)).alias("seqs"))
 
 
 def snapshot_cells_from_maps(rows: DataFrame) -> DataFrame:
-    """Merged rows (sink_table, id, cols) back as cells preceding every later change."""
-    return rows.select(F.col("sink_table").alias("table"), F.col("id").alias("key"),
-                       F.explode("cols").alias("column", "value")) \
-        .select("table", "key", "column", "value", F.lit(-1).cast("bigint").alias("seq"),
+    """Merged rows (sink_table, id, cols, seqs) back as cells, each with the sequence that wrote it.
+
+    Keeping every column's winning sequence (null values included) makes a
+    later merge order-independent: a change replayed or delivered in a later
+    batch still loses to a newer value already merged.
+    """
+    return rows.select(F.col("sink_table").alias("table"), F.col("id").alias("key"), "cols",
+                       F.explode("seqs").alias("column", "seq")) \
+        .select("table", "key", "column", F.col("cols").getItem(F.col("column")).alias("value"), "seq",
                 F.lit(False).alias("is_delete"))
 
 

@@ -24,6 +24,19 @@ def test_stream_matches_reference_sql(spark, sf001, name, sql):
     assert_same(getattr(streams, name)(spark, sf001), sql, sf001)
 
 
+def _deliver(paths, folder):
+    """Copy topic files into a source folder with rising modification times, as a topic delivers them."""
+    import time
+    for path in paths:
+        target = shutil.copy(path, folder)
+        stamp = time.time() + _deliver.count
+        _deliver.count += 1
+        os.utime(target, (stamp, stamp))
+
+
+_deliver.count = 0
+
+
 def _chunks(spark, table, n):
     """Copies of a topic as ``n`` Parquet files in offset order, for replaying it in parts."""
     folder = tempfile.mkdtemp(prefix="chunks-")
@@ -39,8 +52,7 @@ def test_log_split_stream_resumes_without_loss_or_repeats(spark, sf0001):
     os.makedirs(source)
     out = os.path.join(folder, "out")
     for part in (files[:2], files[2:]):
-        for path in part:
-            shutil.copy(path, source)
+        _deliver(part, source)
         J.await_all(*J.start_log_split(spark, source, out, trigger_files=1))
     resumed = J.read_log_split(spark, out)
     whole = traffic.log_split(spark, sf0001)
@@ -100,7 +112,7 @@ def test_streamed_state_merge_equals_batch_merge(spark, sf001):
     os.makedirs(source)
     out = os.path.join(folder, "out")
     for path in files:
-        shutil.copy(path, source)
+        _deliver([path], source)
         J.await_all(J.start_state_merge(
             spark, source, "order_info", changes.ORDER_STATE_COLUMNS,
             lambda: changes.fact_cells(spark, sf001, "order_info", changes.ORDER_STATE_COLUMNS), out,
@@ -142,14 +154,13 @@ def test_change_routing_resumes_without_loss_or_repeats(spark, sf001):
     os.makedirs(source)
     out = os.path.join(folder, "out")
     for part in (files[:1], files[1:]):
-        for path in part:
-            shutil.copy(path, source)
+        _deliver(part, source)
         J.await_all(J.start_cdc_split(spark, source, lambda: read_rules(spark, sf001),
                                       lambda: streams.snapshot_cells(spark, sf001), out, trigger_files=1))
     resumed = spark.read.parquet(os.path.join(out, "routed")).drop("batch")
     assert sorted(spark_rows(resumed)) == sorted(spark_rows(changes.cdc_split(spark, sf001)))
     from quayside.sinks.files import read_current
-    dims = read_current(spark, os.path.join(out, "dims"))
+    dims = read_current(spark, os.path.join(out, "dims")).select("sink_table", "id", "cols")
     assert sorted(spark_rows(dims)) == sorted(spark_rows(changes.dim_upsert(spark, sf001)))
 
 
@@ -159,8 +170,7 @@ def test_raw_archive_resumes_and_keeps_lines_verbatim(spark, sf0001):
     os.makedirs(source)
     out = os.path.join(folder, "out")
     for part in (files[:2], files[2:]):
-        for path in part:
-            shutil.copy(path, source)
+        _deliver(part, source)
         J.await_all(*J.start_raw_archive(spark, source, out, trigger_files=1))
     archived = spark.read.text(os.path.join(out, "archive"))
     raw = spark.read.parquet(os.path.join(sf0001, "app_log.parquet")).where("payload IS NOT NULL")
@@ -169,3 +179,20 @@ def test_raw_archive_resumes_and_keeps_lines_verbatim(spark, sf0001):
     single_line = collections.Counter({k: v for k, v in expected.items() if "\n" not in k})
     assert got == single_line or got == expected
     assert spark.read.parquet(os.path.join(out, "forward")).count() == raw.count()
+
+
+def test_dimension_versions_are_independent_of_delivery_order(spark, sf001):
+    """Change files delivered newest first still give the batch upsert: every cell keeps its sequence."""
+    from quayside.plans import changes
+    from quayside.sinks.files import read_current
+    from quayside.sources.tables import read_rules
+    folder, files = _chunks(spark, os.path.join(sf001, "db_changes.parquet"), 3)
+    source = os.path.join(folder, "topic")
+    os.makedirs(source)
+    out = os.path.join(folder, "out")
+    for path in reversed(files):
+        _deliver([path], source)
+        J.await_all(J.start_cdc_split(spark, source, lambda: read_rules(spark, sf001),
+                                      lambda: streams.snapshot_cells(spark, sf001), out, trigger_files=1))
+    dims = read_current(spark, os.path.join(out, "dims")).select("sink_table", "id", "cols")
+    assert sorted(spark_rows(dims)) == sorted(spark_rows(changes.dim_upsert(spark, sf001)))
