@@ -84,3 +84,38 @@ def hashed_grams(data: np.ndarray, offsets: np.ndarray, buckets: int) -> tuple[n
         inside[edge[edge >= offsets[:-1]]] = False
     counts = np.maximum(np.diff(offsets) - 3, 0)
     return slot[inside[:len(slot)]], np.concatenate([[0], np.cumsum(counts)])
+
+
+BYTE_VALUES = np.random.default_rng(1).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+BASE, BASE_INVERSE = 0x9E3779B97F4A7C13, pow(0x9E3779B97F4A7C13, -1, 1 << 64)
+
+
+def powers(base: int, count: int) -> np.ndarray:
+    return np.concatenate([[np.uint64(1)], np.full(count, base, np.uint64)]).cumprod(dtype=np.uint64)
+
+
+def mix64(x: np.ndarray) -> np.ndarray:
+    """Spread every input bit over all 64 bits."""
+    x = (x ^ x >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    x = (x ^ x >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ x >> np.uint64(32)
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word, A-Z lower-cased, and the n + 1 offsets of each text's words.
+
+    A word's hash is a difference of running sums, so the whole batch is hashed at once.
+    """
+    space = np.ones(len(data) + 1, bool)
+    space[:-1] = IS_SPACE[data]
+    start = ~space[:-1]
+    start[1:] &= space[:-2]
+    edge = offsets[:-1][np.diff(offsets) > 0]
+    start[edge] = ~space[edge]
+    end = ~space[:-1] & space[1:]
+    end[offsets[1:][np.diff(offsets) > 0] - 1] = ~space[:-1][offsets[1:][np.diff(offsets) > 0] - 1]
+    total = np.concatenate([[np.uint64(0)], np.cumsum(
+        BYTE_VALUES[LOWER_BYTES[data]] * powers(BASE, len(data))[:-1], dtype=np.uint64)])
+    first, last = np.flatnonzero(start), np.flatnonzero(end) + 1
+    hashes = (total[last] - total[first]) * powers(BASE_INVERSE, len(data))[first]
+    return mix64(hashes + (last - first).astype(np.uint64)), np.searchsorted(first, offsets)

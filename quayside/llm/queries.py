@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import mixing, neighbours, packing, quality, sharding
+from quayside.llm import minhash, mixing, neighbours, packing, quality, sharding
 from quayside.llm.batches import crc_rest
 
 
@@ -51,3 +51,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document's pieces in sequences of 4096 tokens."""
     return packing.pack_documents(table(spark, folder, "documents")).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of near-duplicates each document belongs to."""
+    return minhash.near_duplicates(table(spark, folder, "documents")).select(
+        "doc_id", "n_shingles", "component_id", "kept")
