@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import minhash, mixing, neighbours, packing, quality, sharding
+from quayside.llm import lines, minhash, mixing, neighbours, packing, quality, sharding
 from quayside.llm.batches import crc_rest
 
 
@@ -57,3 +57,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near-duplicates each document belongs to."""
     return minhash.near_duplicates(table(spark, folder, "documents")).select(
         "doc_id", "n_shingles", "component_id", "kept")
+
+
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without repeated runs of lines, and the numbers of the deleted lines."""
+    docs = lines.drop_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", F.size("removed_lines").cast("bigint").alias("n_removed"), "removed_lines", "text")
