@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import lines, minhash, mixing, neighbours, packing, quality, sharding
+from quayside.llm import lines, minhash, mixing, neighbours, packing, quality, sharding, suffixes, vectors
 from quayside.llm.batches import crc_rest
 
 
@@ -63,3 +63,16 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without repeated runs of lines, and the numbers of the deleted lines."""
     docs = lines.drop_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"))
     return docs.select("doc_id", F.size("removed_lines").cast("bigint").alias("n_removed"), "removed_lines", "text")
+
+
+def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and group of every embedding."""
+    return vectors.near_vectors(table(spark, folder, "embeddings"))
+
+
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings that an earlier one has."""
+    rest = suffixes.drop_repeated_text(table(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
+    return rest.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
