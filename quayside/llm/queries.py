@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import lines, minhash, mixing, neighbours, packing, quality, sharding, suffixes, vectors
+from quayside.llm import lines, minhash, mixing, neighbours, packing, quality, scoring, sharding, suffixes, vectors
 from quayside.llm.batches import crc_rest
 
 
@@ -76,3 +76,11 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
     return rest.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"),
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score of every document; nine tenths of them are learnt from."""
+    learn = crc_rest("doc_id", 10) != 0
+    scores = scoring.score_documents(table(spark, folder, "documents"), learn)
+    return scores.select("doc_id", (~learn).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score",
+                         "bits_per_byte")
