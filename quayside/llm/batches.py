@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -90,8 +91,14 @@ BYTE_VALUES = np.random.default_rng(1).integers(0, 1 << 63, 256, dtype=np.uint64
 BASE, BASE_INVERSE = 0x9E3779B97F4A7C13, pow(0x9E3779B97F4A7C13, -1, 1 << 64)
 
 
+@lru_cache(maxsize=4)
+def power_table(base: int, size: int) -> np.ndarray:
+    return np.concatenate([[np.uint64(1)], np.full(size - 1, base, np.uint64)]).cumprod(dtype=np.uint64)
+
+
 def powers(base: int, count: int) -> np.ndarray:
-    return np.concatenate([[np.uint64(1)], np.full(count, base, np.uint64)]).cumprod(dtype=np.uint64)
+    """The first ``count`` powers of ``base``, from a table kept for the next batch of like size."""
+    return power_table(base, 1 << int(count).bit_length())[:count]
 
 
 def mix64(x: np.ndarray) -> np.ndarray:
@@ -115,7 +122,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     end = ~space[:-1] & space[1:]
     end[offsets[1:][np.diff(offsets) > 0] - 1] = ~space[:-1][offsets[1:][np.diff(offsets) > 0] - 1]
     total = np.concatenate([[np.uint64(0)], np.cumsum(
-        BYTE_VALUES[LOWER_BYTES[data]] * powers(BASE, len(data))[:-1], dtype=np.uint64)])
+        BYTE_VALUES[LOWER_BYTES[data]] * powers(BASE, len(data)), dtype=np.uint64)])
     first, last = np.flatnonzero(start), np.flatnonzero(end) + 1
     hashes = (total[last] - total[first]) * powers(BASE_INVERSE, len(data))[first]
     return mix64(hashes + (last - first).astype(np.uint64)), np.searchsorted(first, offsets)

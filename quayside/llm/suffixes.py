@@ -15,13 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import map_batches, mix64, powers, prepare, utf8_bytes, BASE, BASE_INVERSE, BYTE_VALUES
+from quayside.llm.batches import map_batches, prepare, utf8_bytes
 from quayside.sinks.files import materialize
 
 LENGTH = 50
 GRAM = 12
 BUCKET_BYTES = 4 << 20
 SPLITTER_SAMPLE = 16 << 20
+FILTER_SLOTS = 1 << 23
 LAST_ID = (1 << 63) - 1
 CODEC = "zstd"
 PACKED = ("ids", "keys", "starts", "counts", "around")
@@ -32,14 +33,29 @@ def leading_words(data: np.ndarray, at: np.ndarray | slice) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(data, 8)[at].copy().view(">u8").ravel().astype(np.uint64)
 
 
+def words_at(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from every place on as a number; past the end come zeros."""
+    padded = np.concatenate([data, np.zeros(16, np.uint8)])
+    out = np.empty(len(data) + 8 & ~7, np.uint64)
+    for i in range(8):
+        out[i::8] = padded[i:i + len(out)].view(np.uint64)
+    return out[:len(data)]
+
+
+def string_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of the 50 bytes from every place on, put together from 8, 16 and 32 bytes; different strings may share one."""
+    part = words_at(data)
+    for step in (8, 16, LENGTH - 32):
+        part = part[:-step] * np.uint64(0x9E3779B97F4A7C15) + part[step:]
+        part ^= part >> np.uint64(31)
+    return part * np.uint64(0xBF58476D1CE4E5B9)
+
+
 def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of neighbouring 50-byte strings that share an anchor: first start, number of starts, anchor."""
     if len(data) < LENGTH:
         return (np.zeros(0, np.int64),) * 3
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    low = np.zeros(len(data), np.uint64)
-    for i in range(8):
-        low |= padded[i:i + len(data)].astype(np.uint64) << np.uint64(8 * i)
+    low = words_at(data)
     high = np.concatenate([low[8:], np.zeros(8, np.uint64)]) & np.uint64(0xFFFFFFFF)
     order = low * np.uint64(0x9E3779B97F4A7C15) ^ high * np.uint64(0xC2B2AE3D27D4EB4F)
     order = (order ^ order >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
@@ -141,8 +157,7 @@ def repeated_in(table: pa.Table) -> pa.Table:
     count, data = unpacked(table["counts"], np.uint8).astype(np.int64), unpacked(table["around"], np.uint8)
     begin = np.cumsum(count + LENGTH - 1) - (count + LENGTH - 1)
     places = ragged(begin, count)
-    total = np.concatenate([[np.uint64(0)], np.cumsum(BYTE_VALUES[data] * powers(BASE, len(data))[:-1], dtype=np.uint64)])
-    hashes = mix64((total[places + LENGTH] - total[places]) * powers(BASE_INVERSE, len(data))[places])
+    hashes = string_hashes(data)[places]
     # A sort of numbers that hold the hash's leading bits and the index is far quicker than one of indices.
     bits = np.uint64(int(len(places)).bit_length())
     ordered = np.sort(hashes >> bits << bits | np.arange(len(places), dtype=np.uint64))
@@ -175,7 +190,16 @@ def drop_repeated_text(docs: DataFrame) -> DataFrame:
     prepare(docs.sparkSession)
     spans = surroundings(keyed, find_splitters(docs, total)).groupBy("bucket").applyInArrow(
         lambda table: repeated_in(table), "id bigint, text_key bigint, start bigint, end bigint")
-    spans = spans.distinct().groupBy("id", "text_key").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    spans = materialize(spans.groupBy("id", "text_key").agg(
+        F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans")), "repeated-spans")
+    # Which documents have spans, as a table of fixed size that never misses one: all others need not be moved.
+    slot = F.pmod(F.xxhash64("id", "text_key"), F.lit(FILTER_SLOTS))
+    touched = np.zeros(FILTER_SLOTS, bool)
+    touched[spans.select(slot.alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)] = True
+
+    @F.arrow_udf("boolean")
+    def has_spans(slots: pa.Array) -> pa.Array:
+        return pa.array(touched[slots.to_numpy()])
 
     def shrink(batches):
         for batch in batches:
@@ -201,6 +225,11 @@ def drop_repeated_text(docs: DataFrame) -> DataFrame:
             kinds = [pa.int64(), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])), pa.binary()]
             yield pa.RecordBatch.from_arrays([ids, *map(pa.array, zip(*rows), kinds)], ["doc_id", "n_bytes", "removed", "kept"])
 
-    small = map_batches(keyed, shrink, "id bigint, text_key bigint, text binary")
-    joined = small.join(spans, ["id", "text_key"], "left").select("id", "text", "spans")
-    return map_batches(joined, cut, "doc_id bigint, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>, kept binary")
+    keyed = keyed.withColumn("moved", has_spans(slot))
+    small = map_batches(keyed.where("moved").select("id", "text_key", "text"), shrink, "id bigint, text_key bigint, text binary")
+    schema = "doc_id bigint, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>, kept binary"
+    shortened = map_batches(small.join(spans, ["id", "text_key"], "left").select("id", "text", "spans"), cut, schema)
+    whole = keyed.where("not moved").select(
+        F.nullif("id", F.lit(LAST_ID)).alias("doc_id"), F.octet_length("text").cast("bigint").alias("n_bytes"),
+        F.array().cast(shortened.schema["removed"].dataType).alias("removed"), F.col("text").cast("binary").alias("kept"))
+    return shortened.unionByName(whole)
