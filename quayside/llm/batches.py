@@ -87,6 +87,16 @@ def hashed_grams(data: np.ndarray, offsets: np.ndarray, buckets: int) -> tuple[n
     return slot[inside[:len(slot)]], np.concatenate([[0], np.cumsum(counts)])
 
 
+def slices(batch: pa.RecordBatch, text: int, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Consecutive parts of a batch whose texts (column ``text``) take about ``most_bytes``; a longer text comes alone."""
+    size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(batch):
+        end = max(start + 1, int(np.searchsorted(size, (size[start - 1] if start else 0) + most_bytes, side="right")))
+        yield batch.slice(start, end - start)
+        start = end
+
+
 BYTE_VALUES = np.random.default_rng(1).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BASE, BASE_INVERSE = 0x9E3779B97F4A7C13, pow(0x9E3779B97F4A7C13, -1, 1 << 64)
 

@@ -15,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import map_batches, prepare, utf8_bytes
+from quayside.llm.batches import map_batches, prepare, slices, utf8_bytes
 from quayside.sinks.files import materialize
 
 LENGTH = 50
 GRAM = 12
-BUCKET_BYTES = 4 << 20
+BUCKET_BYTES = 2 << 20
 SPLITTER_SAMPLE = 16 << 20
 FILTER_SLOTS = 1 << 23
 LAST_ID = (1 << 63) - 1
@@ -98,7 +98,7 @@ def unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
 def find_splitters(docs: DataFrame, total: int) -> np.ndarray:
     """Leading bytes that cut the anchors of a sample of documents into equal ranges."""
     def sample(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, 0)):
             data, offsets = utf8_bytes(batch.column(0))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(leading_words(data, anchors(data, offsets)[2][::8]).view(np.int64) if len(data) >= LENGTH else [], pa.int64())], ["word"])
@@ -112,7 +112,7 @@ def find_splitters(docs: DataFrame, total: int) -> np.ndarray:
 def surroundings(docs: DataFrame, splitters: np.ndarray) -> DataFrame:
     """The text around every anchor, packed by bucket."""
     def pack(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, 2)):
             data, offsets = utf8_bytes(batch.column(2))
             first, count, anchor = anchors(data, offsets)
             if not len(first):
