@@ -48,7 +48,8 @@ def kept_changes(topic: DataFrame) -> DataFrame:
         J.text(J.field(v, "$.table")).alias("source_table"),
         change_type.alias("change_type"),
         F.when(change_type == "bootstrap-insert", F.lit("insert")).otherwise(change_type).alias("lookup_type"),
-        J.as_text_map(J.field(v, "$.data")).alias("data"))
+        J.as_text_map(J.field(v, "$.data")).alias("data"),
+        J.object_map(J.field(v, "$.data")).alias("typed_data"))
 
 
 def clean_rules(rules: DataFrame) -> DataFrame:
@@ -73,14 +74,18 @@ def prune_columns(data: Column, sink_columns: Column) -> Column:
 
 
 def route(changes: DataFrame, rules: DataFrame) -> DataFrame:
-    """Routed changes: target 'fact' or 'dim', the sink table and the pruned data."""
+    """Routed changes: target 'fact' or 'dim', the sink table and the pruned data.
+
+    ``json`` is the pruned data with the JSON types it came with, as the fact streams carry it.
+    """
     m = match_rules(changes, rules)
     target = F.lit(None).cast("string")
     for sink_type, name in ROUTED_TARGETS.items():
         target = F.when(F.col("sink_type") == sink_type, F.lit(name)).otherwise(target)
     return m.withColumn("target", target).where(F.col("target").isNotNull()).select(
         "topic_offset", "target", "sink_table", "source_table", "change_type",
-        prune_columns(F.col("data"), F.col("sink_columns")).alias("data"))
+        prune_columns(F.col("data"), F.col("sink_columns")).alias("data"),
+        F.to_json(prune_columns(F.col("typed_data"), F.col("sink_columns")), {"ignoreNullFields": "false"}).alias("json"))
 
 
 def route_audit(changes: DataFrame, rules: DataFrame) -> DataFrame:

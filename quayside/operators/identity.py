@@ -27,12 +27,13 @@ def device_user_edges(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("uid").isNotNull() & (F.col("uid") != "")).select("mid", "uid").distinct()
 
 
-def component_labels(devices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def component_labels(devices: DataFrame, edges: DataFrame) -> DataFrame:
     """(mid, label): the smallest device id of each device's component."""
     spark = devices.sparkSession
     work_root(spark)
     labels = devices.select("mid", F.col("mid").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    edges = edges.checkpoint()
+    while True:
         user_min = edges.join(labels, "mid").groupBy("uid").agg(F.min("label").alias("ul"))
         device_min = edges.join(user_min, "uid").groupBy("mid").agg(F.min("ul").alias("cl"))
         step = labels.join(device_min, "mid", "left").select(
@@ -45,7 +46,6 @@ def component_labels(devices: DataFrame, edges: DataFrame, max_rounds: int = 100
         labels = new
         if changed == 0:
             return labels
-    raise RuntimeError(f"identity groups did not converge in {max_rounds} rounds")
 
 
 def device_user_groups(lines: DataFrame) -> DataFrame:

@@ -315,7 +315,7 @@ def approx_distinct_buyers_daily(spark: SparkSession, base_dir: str) -> DataFram
     """Estimated distinct buyers per day and province (HyperLogLog++)."""
     o = orders(spark, base_dir).withColumn("day", TM.date_part(F.col("create_time")))
     return o.groupBy("day", "province_id").agg(
-        F.approx_count_distinct("user_id", 0.01).cast("double").alias("buyers_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", 14)).cast("double").alias("buyers_est"))
 
 
 def conversion_funnel_daily(spark: SparkSession, base_dir: str) -> DataFrame:

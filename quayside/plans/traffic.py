@@ -264,7 +264,7 @@ def late_log_audit(spark: SparkSession, base_dir: str, delay_ms: int = LATE_DELA
 def approx_daily_devices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct devices per day and channel (HyperLogLog++, 1% standard error)."""
     ln = lines(spark, base_dir)
-    return ln.groupBy("day", "ch").agg(F.approx_count_distinct("mid", 0.01).cast("double").alias("devices_est"))
+    return ln.groupBy("day", "ch").agg(F.hll_sketch_estimate(F.hll_sketch_agg("mid", 14)).cast("double").alias("devices_est"))
 
 
 def approx_page_duration_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:

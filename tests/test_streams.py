@@ -196,3 +196,41 @@ def test_dimension_versions_are_independent_of_delivery_order(spark, sf001):
                                       lambda: streams.snapshot_cells(spark, sf001), out, trigger_files=1))
     dims = read_current(spark, os.path.join(out, "dims")).select("sink_table", "id", "cols")
     assert sorted(spark_rows(dims)) == sorted(spark_rows(changes.dim_upsert(spark, sf001)))
+
+
+def test_unique_visits_keep_a_visit_six_days_late(spark):
+    """Made-up log lines in two deliveries: the second brings an old visit and a repeated one."""
+    import json
+    day = 86_400_000
+    folder = tempfile.mkdtemp(prefix="late-visits-")
+    source, out = os.path.join(folder, "topic"), os.path.join(folder, "out")
+    os.makedirs(source)
+
+    def line(offset, mid, at):
+        log = {"common": {"mid": mid, "is_new": "0", "ch": "c", "vc": "v", "ar": "1"}, "page": {"page_id": "home"}, "ts": at}
+        return offset, json.dumps(log)
+
+    deliveries = [[line(1, "a", 20_000 * day), line(2, "b", 20_000 * day)],
+                  [line(3, "late", 19_994 * day), line(4, "a", 20_000 * day + 5), line(5, "b", 20_001 * day)]]
+    for i, rows in enumerate(deliveries):
+        part = os.path.join(folder, f"part{i}")
+        spark.createDataFrame(rows, "topic_offset bigint, payload string").withColumn("received_at", F.current_timestamp()) \
+            .select("topic_offset", "received_at", "payload").coalesce(1).write.parquet(part)
+        _deliver([os.path.join(part, f) for f in os.listdir(part) if f.endswith(".parquet")], source)
+        J.await_all(*J.start_log_split(spark, source, out))
+        J.await_all(J.start_unique_visit(spark, out, out))
+    visits = spark.read.schema(J.UV_SCHEMA).parquet(os.path.join(out, "uv")).select("mid", "topic_offset").collect()
+    assert sorted(map(tuple, visits)) == [("a", 1), ("b", 2), ("b", 5), ("late", 3)]
+
+
+def test_routed_orders_can_be_read_as_order_facts(spark, sf0001):
+    from quayside.operators import changes, facts
+    from quayside.sources.tables import read_rules, read_topic
+    routed = changes.route(changes.kept_changes(read_topic(spark, sf0001, "db_changes")), read_rules(spark, sf0001))
+    inserts = routed.where("source_table = 'order_info' and target = 'fact' and change_type = 'insert'")
+    sent = inserts.select("topic_offset", F.current_timestamp().alias("received_at"), F.col("json").alias("payload"))
+    read = facts.orders(sent)
+    assert read.count() == inserts.count() > 0
+    amounts = read.join(inserts, "topic_offset").where(
+        "total_amount is null or total_amount != cast(data['total_amount'] as decimal(20,2))")
+    assert amounts.count() == 0
