@@ -114,7 +114,7 @@ def snapshot_cells(snapshot: DataFrame, table: str, key: str = "id") -> DataFram
     return snapshot.select(F.lit(table).alias("table"), F.col(key).cast("string").alias("key"),
                            F.explode(pairs).alias("column", "value")) \
         .select("table", "key", "column", "value", F.lit(-1).cast("bigint").alias("seq"),
-                F.lit(False).alias("is_delete"))
+                F.lit("insert").alias("change_type"))
 
 
 def change_cells(changes: DataFrame, table_col: str = "sink_table", seq_col: str = "topic_offset",
@@ -123,24 +123,31 @@ def change_cells(changes: DataFrame, table_col: str = "sink_table", seq_col: str
     keyed = changes.select(
         F.col(table_col).alias("table"),
         F.col("data").getItem(key_field).try_cast("bigint").cast("string").alias("key"),
-        F.col(seq_col).alias("seq"), (F.col("change_type") == "delete").alias("is_delete"), "data")
+        F.col(seq_col).alias("seq"), "change_type", "data")
     keyed = keyed.where(F.col("key").isNotNull())
-    return keyed.select("table", "key", F.explode("data").alias("column", "value"), "seq", "is_delete") \
-        .select("table", "key", "column", "value", "seq", "is_delete")
+    return keyed.select("table", "key", F.explode("data").alias("column", "value"), "seq", "change_type")
 
 
-def last_write_wins(cells: DataFrame, deletes_remove: bool = False) -> DataFrame:
+def without_deleted(cells: DataFrame, revived_by: tuple[str, ...]) -> DataFrame:
+    """Cells that outlive their row's last delete: those from the first later change of a type in ``revived_by`` on."""
+    row = ["table", "key"]
+    deleted = cells.where("change_type = 'delete'").groupBy(*row).agg(F.max("seq").alias("_deleted"))
+    revived = cells.where(F.col("change_type").isin(*revived_by)).join(deleted, row) \
+        .where("seq > _deleted").groupBy(*row).agg(F.min("seq").alias("_revived"))
+    return cells.join(deleted.join(revived, row, "left"), row, "left") \
+        .where("_deleted is null or seq >= _revived").drop("_deleted", "_revived")
+
+
+def last_write_wins(cells: DataFrame, revived_by: tuple[str, ...] | None = None, empty_is_null: bool = True) -> DataFrame:
     """Merge cells into rows: per (table, key, column) the value with the highest seq wins, null included.
 
-    With ``deletes_remove`` a delete drops the row: only cells written after
-    the key's last delete count, and the delete's own data does not.
-    Returns (table, key, cols) with ``cols`` holding the non-null values.
+    Without ``revived_by`` a delete is a change like any other.  With it a delete drops the row,
+    until a later change of one of these types starts a new row.
+    Returns (table, key, cols, seqs) with ``cols`` holding the non-null values.
     """
-    if deletes_remove:
-        last_delete = cells.where("is_delete").groupBy("table", "key").agg(F.max("seq").alias("_del"))
-        cells = cells.join(last_delete, ["table", "key"], "left") \
-            .where(F.col("_del").isNull() | (F.col("seq") > F.col("_del"))).drop("_del")
-    value = F.when(F.col("value") == "", None).otherwise(F.col("value"))
+    if revived_by:
+        cells = without_deleted(cells, revived_by)
+    value = F.nullif("value", F.lit("")) if empty_is_null else F.col("value")
     winners = cells.groupBy("table", "key", "column").agg(F.max(F.struct("seq", value.alias("value"))).alias("w"))
     entry = F.when(F.col("w.value").isNotNull(), F.struct(F.col("column").alias("k"), F.col("w.value").alias("v")))
     written = F.struct(F.col("column").alias("k"), F.col("w.seq").alias("v"))
@@ -148,6 +155,19 @@ def last_write_wins(cells: DataFrame, deletes_remove: bool = False) -> DataFrame
                                                F.map_from_entries(F.collect_list(written)).alias("seqs"))
 
 
+def with_deletes(merged: DataFrame, cells: DataFrame) -> DataFrame:
+    """Merged rows with ``deleted``, the last delete of their key; keys left without a row have null ``cols``."""
+    deleted = cells.where("change_type = 'delete'").groupBy("table", "key").agg(F.max("seq").alias("deleted"))
+    return merged.join(deleted, ["table", "key"], "full")
+
+
+def delete_cells(rows: DataFrame) -> DataFrame:
+    """The deletes kept by :func:`with_deletes` as cells."""
+    return rows.where("deleted is not null").select(
+        F.col("sink_table").alias("table"), F.col("id").alias("key"), F.lit("id").alias("column"),
+        F.lit(None).cast("string").alias("value"), F.col("deleted").alias("seq"), F.lit("delete").alias("change_type"))
+
+
 def snapshot_cells_from_maps(rows: DataFrame) -> DataFrame:
     """Merged rows (sink_table, id, cols, seqs) back as cells, each with the sequence that wrote it.
 
@@ -158,7 +178,7 @@ def snapshot_cells_from_maps(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("sink_table").alias("table"), F.col("id").alias("key"), "cols",
                        F.explode("seqs").alias("column", "seq")) \
         .select("table", "key", "column", F.col("cols").getItem(F.col("column")).alias("value"), "seq",
-                F.lit(False).alias("is_delete"))
+                F.lit("insert").alias("change_type"))
 
 
 def dimension_rows(rows: DataFrame, table: str, columns) -> DataFrame:

@@ -50,6 +50,16 @@ PAYMENT_WIDE_COLUMNS = (
     + [("order_create_time", "string")])
 
 
+# The dimension tables in the order Dimensions takes them, with the columns it reads besides the id.
+LOOKUPS = {
+    "dim_user_info": ("gender", "birthday"),
+    "dim_base_province": ("name", "area_code", "iso_code", "iso_3166_2"),
+    "dim_sku_info": ("sku_name", "spu_id", "tm_id", "category3_id"),
+    "dim_base_category3": ("name",),
+    "dim_base_trademark": ("tm_name",),
+}
+
+
 class Dimensions:
     """The five lookup tables, read once per job (empty strings already null)."""
 
@@ -165,11 +175,11 @@ def payment_wide_rows(pairs: DataFrame) -> DataFrame:
 def merge_wide(primary: DataFrame, other: DataFrame) -> DataFrame:
     """Fill null fields of wide rows from another wide row of the same line (``detail_id``).
 
-    The other side is reduced to one row per line first (its first non-null
+    The other side is reduced to one row per line first (its smallest
     value per field), so the join never multiplies rows.
     """
     names = [n for n, _ in ORDER_WIDE_COLUMNS if n != "detail_id"]
-    donor = other.groupBy("detail_id").agg(*[F.first(n, ignorenulls=True).alias(f"_o_{n}") for n in names])
+    donor = other.groupBy("detail_id").agg(*[F.min(n).alias(f"_o_{n}") for n in names])
     j = primary.join(donor, "detail_id", "left")
     return j.select("detail_id", *[F.coalesce(F.col(n), F.col(f"_o_{n}")).alias(n) for n in names]) \
         .select(*[n for n, _ in ORDER_WIDE_COLUMNS])

@@ -105,13 +105,16 @@ def _state(topic: str, columns) -> str:
   WHERE source_table = '{topic}' AND change_type IN ('insert', 'update', 'delete')
 ), cells AS (
   SELECT CAST(TRY_CAST(json_extract_string(data, '$.id') AS BIGINT) AS VARCHAR) AS key, k AS col,
-         json_extract_string(data, '$."' || k || '"') AS val, seq, change_type = 'delete' AS is_delete
+         json_extract_string(data, '$."' || k || '"') AS val, seq, change_type
   FROM base, unnest(json_keys(data)) AS u(k)
   WHERE k IN ({keep}) AND TRY_CAST(json_extract_string(data, '$.id') AS BIGINT) IS NOT NULL
-), last_del AS (SELECT key, max(seq) AS d FROM cells WHERE is_delete GROUP BY key
-), live AS (SELECT c.* FROM cells c LEFT JOIN last_del l USING (key) WHERE l.d IS NULL OR c.seq > l.d
+), last_del AS (SELECT key, max(seq) AS d FROM cells WHERE change_type = 'delete' GROUP BY key
+), reborn AS (
+  SELECT key, min(seq) AS r FROM cells JOIN last_del USING (key) WHERE change_type = 'insert' AND seq > d GROUP BY key
+), live AS (
+  SELECT c.* FROM cells c LEFT JOIN last_del l USING (key) LEFT JOIN reborn USING (key) WHERE l.d IS NULL OR c.seq >= r
 ), win AS (
-  SELECT key, col, nullif(val, '') AS val FROM live
+  SELECT key, col, val FROM live
   QUALIFY row_number() OVER (PARTITION BY key, col ORDER BY seq DESC) = 1
 ), rows AS (
   SELECT key, map_from_entries(list({{'key': col, 'value': val}}) FILTER (WHERE val IS NOT NULL)) AS m

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from quayside.functions import json as J
 from quayside.functions import time as TM
+from quayside.operators import changes as CH
 from quayside.operators import facts as FX
 from quayside.operators import wide as W
 from quayside.operators.joins import interval_join, top_k_per_group
+from quayside.plans import changes
 from quayside.session import ensure_settings
 from quayside.sinks.files import materialize
 from quayside.sources.tables import read_dimension, read_topic
@@ -100,12 +102,17 @@ def payment_wide(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def order_wide_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Wide rows at ±5 s completed from the same-day join's row of the same line.
+    """Wide rows whose lookups missed, completed after the dimension changes of the change log arrived.
 
-    Both inputs are wide rows of the same lines; a row of the strict join
-    keeps its own values and takes any field it lacks from the other.
+    A row enriched from the snapshots keeps its own values and takes any field it lacks from the row of
+    the same line enriched from the changed dimensions.
     """
-    return W.merge_wide(order_wide(spark, base_dir), order_wide_same_day(spark, base_dir))
+    changed = materialize(changes.dim_upsert(spark, base_dir), "changed-dimensions")
+    later = W.Dimensions(*[CH.dimension_rows(changed, name, columns) for name, columns in W.LOOKUPS.items()])
+    o, ln = FX.timed(orders(spark, base_dir)), FX.timed(lines(spark, base_dir))
+    before, after = [W.wide_rows(W.order_line_pairs(W.enrich_orders(o, dims), W.enrich_lines(ln, dims))).drop("order_ts")
+                     for dims in (dimensions(spark, base_dir), later)]
+    return W.merge_wide(before, after)
 
 
 # -- audits ----------------------------------------------------------------------------------

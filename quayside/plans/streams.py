@@ -88,7 +88,7 @@ def snapshot_cells(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _run_cdc(spark: SparkSession, base_dir: str, run: str) -> str:
     out = os.path.join(run, "cdc")
-    J.await_all(J.start_cdc_split(spark, table_path(base_dir, "db_changes"),
+    J.await_all(*J.start_cdc_split(spark, table_path(base_dir, "db_changes"),
                                   lambda: read_rules(spark, base_dir),
                                   lambda: snapshot_cells(spark, base_dir), out))
     return out
@@ -138,12 +138,12 @@ def dim_refresh_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(run, "enriched"))
 
 
-def load_visitor_stats(stats: DataFrame, table: str, stop_after: int | None = None) -> list:
+def load_visitor_stats(stats: DataFrame, table: str) -> list:
     """Load visitor statistics into a table in per-day batches, safe to rerun after any stop."""
     rows = VS.for_table(stats).withColumn("stat_day", F.substring("stt", 1, 10))
     work_root(stats.sparkSession)
     rows = rows.checkpoint()
-    return load_in_batches(rows, table, "stat_day", stop_after)
+    return load_in_batches(rows, table, "stat_day")
 
 
 def visitor_stats_restart(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -75,6 +75,12 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(version_folder(root, version))
 
 
+def is_published(spark: SparkSession, root: str, version: int) -> bool:
+    """Whether a version was published already, so that a batch run again must leave it alone: readers may use it."""
+    current = current_version(spark, root)
+    return current is not None and current >= version
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as a Parquet stage table in the shared work folder and read it back.
 

@@ -13,20 +13,17 @@ def append_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 10,
     df.write.option("batchsize", str(batch_size)).jdbc(url, table, mode="append", properties=props)
 
 
-def load_in_batches(df: DataFrame, path: str, batch_column: str, stop_after: int | None = None) -> list:
+def load_in_batches(df: DataFrame, path: str, batch_column: str) -> list:
     """Load ``df`` into a Parquet table partitioned by ``batch_column``, one partition value per write.
 
     Each write replaces only its own partition (dynamic partition
     overwrite), so rerunning the load after a stop - whatever was written
-    before - leaves exactly one copy of every row.  ``stop_after`` ends the
-    load early after that many batches, as an interrupted run would.
+    before - leaves exactly one copy of every row.
     The list of batch values is one small aggregate.
     """
     values = [r[0] for r in df.select(batch_column).distinct().orderBy(batch_column).collect()]
     done = []
     for value in values:
-        if stop_after is not None and len(done) >= stop_after:
-            break
         (df.where(F.col(batch_column) == F.lit(value)).write
          .mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(batch_column).parquet(path))

@@ -77,8 +77,10 @@ def stream_parquet(spark: SparkSession, path: str, schema, max_files_per_trigger
     return reader.parquet(stream_path(spark, path))
 
 
-def stream_topic(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """A topic (a Parquet file or folder of files) as a streaming DataFrame, one file per trigger by default."""
+def stream_topic(spark: SparkSession, path: str | DataFrame, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """A topic (a Parquet file or folder of files) as a stream, one file per trigger by default; a stream stays as it is."""
+    if isinstance(path, DataFrame):
+        return path
     return stream_parquet(spark, path, TOPIC_SCHEMA, max_files_per_trigger)
 
 

@@ -64,8 +64,9 @@ def test_log_split_stream_resumes_without_loss_or_repeats(spark, sf0001):
 def test_visitor_stats_load_is_idempotent_after_a_stop(spark, sf0001):
     table = os.path.join(tempfile.mkdtemp(prefix="stats-"), "visitor_stats")
     stats = traffic.visitor_stats(spark, sf0001)
-    done = streams.load_visitor_stats(stats, table, stop_after=2)
-    assert len(done) == 2
+    days = sorted({r["stt"][:10] for r in stats.select("stt").collect()})
+    # A load that stopped after two days.
+    assert len(streams.load_visitor_stats(stats.where(F.substring("stt", 1, 10) <= days[1]), table)) == 2
     streams.load_visitor_stats(stats, table)
     streams.load_visitor_stats(stats, table)
     loaded = spark.read.parquet(table).select(*stats.columns)
@@ -106,7 +107,6 @@ def test_dimension_change_reaches_only_later_lines(spark, sf0001):
 
 def test_streamed_state_merge_equals_batch_merge(spark, sf001):
     from quayside.plans import changes
-    from quayside.sinks.files import read_current
     folder, files = _chunks(spark, os.path.join(sf001, "db_changes.parquet"), 3)
     source = os.path.join(folder, "topic")
     os.makedirs(source)
@@ -117,9 +117,7 @@ def test_streamed_state_merge_equals_batch_merge(spark, sf001):
             spark, source, "order_info", changes.ORDER_STATE_COLUMNS,
             lambda: changes.fact_cells(spark, sf001, "order_info", changes.ORDER_STATE_COLUMNS), out,
             trigger_files=1))
-    current = read_current(spark, os.path.join(out, "state"))
-    streamed = changes.order_state_rows(current.select(F.col("sink_table").alias("table"),
-                                                       F.col("id").alias("key"), "cols"))
+    streamed = changes.order_state_rows(J.read_state(spark, out))
     assert sorted(spark_rows(streamed)) == sorted(spark_rows(changes.order_state_merge(spark, sf001)))
 
 
@@ -155,7 +153,7 @@ def test_change_routing_resumes_without_loss_or_repeats(spark, sf001):
     out = os.path.join(folder, "out")
     for part in (files[:1], files[1:]):
         _deliver(part, source)
-        J.await_all(J.start_cdc_split(spark, source, lambda: read_rules(spark, sf001),
+        J.await_all(*J.start_cdc_split(spark, source, lambda: read_rules(spark, sf001),
                                       lambda: streams.snapshot_cells(spark, sf001), out, trigger_files=1))
     resumed = spark.read.parquet(os.path.join(out, "routed")).drop("batch")
     assert sorted(spark_rows(resumed)) == sorted(spark_rows(changes.cdc_split(spark, sf001)))
@@ -192,7 +190,7 @@ def test_dimension_versions_are_independent_of_delivery_order(spark, sf001):
     out = os.path.join(folder, "out")
     for path in reversed(files):
         _deliver([path], source)
-        J.await_all(J.start_cdc_split(spark, source, lambda: read_rules(spark, sf001),
+        J.await_all(*J.start_cdc_split(spark, source, lambda: read_rules(spark, sf001),
                                       lambda: streams.snapshot_cells(spark, sf001), out, trigger_files=1))
     dims = read_current(spark, os.path.join(out, "dims")).select("sink_table", "id", "cols")
     assert sorted(spark_rows(dims)) == sorted(spark_rows(changes.dim_upsert(spark, sf001)))
@@ -234,3 +232,67 @@ def test_routed_orders_can_be_read_as_order_facts(spark, sf0001):
     amounts = read.join(inserts, "topic_offset").where(
         "total_amount is null or total_amount != cast(data['total_amount'] as decimal(20,2))")
     assert amounts.count() == 0
+
+
+def _deliver_changes(spark, folder, source, batches):
+    """Deliver made-up database changes, one file a batch; yields after each delivery."""
+    import json
+    for i, changes in enumerate(batches):
+        part = os.path.join(folder, f"part{i}")
+        rows = [(offset, json.dumps({"table": table, "type": kind, "data": data})) for offset, table, kind, data in changes]
+        spark.createDataFrame(rows, "topic_offset bigint, payload string").withColumn("received_at", F.current_timestamp()) \
+            .select("topic_offset", "received_at", "payload").coalesce(1).write.parquet(part)
+        _deliver([os.path.join(part, f) for f in os.listdir(part) if f.endswith(".parquet")], source)
+        yield i
+
+
+def test_declared_tables_follow_rules_and_survive_a_replay(spark):
+    """A rule that changes between two batches, and the second batch run again after its commit was lost."""
+    folder = tempfile.mkdtemp(prefix="routing-")
+    source, out = os.path.join(folder, "topic"), os.path.join(folder, "out")
+    os.makedirs(source)
+    schema = "source_table string, operate_type string, sink_type string, sink_table string, sink_columns string, " \
+             "sink_pk string, sink_extend string"
+    rules = [("brand", "insert", "hbase", "dim_test_brand", "id,name", None, None),
+             ("brand", "update", "hbase", "dim_test_brand", "id,name", None, None)]
+    current = list(rules)
+    no_cells = spark.createDataFrame(
+        [], "table string, key string, column string, value string, seq bigint, change_type string")
+
+    def run():
+        J.await_all(*J.start_cdc_split(spark, source, lambda: spark.createDataFrame(current, schema), lambda: no_cells, out))
+
+    batches = [[(1, "brand", "insert", {"id": 1, "name": "a"}), (2, "brand", "insert", {"id": 2, "name": "b"})],
+               [(3, "brand", "update", {"id": 1, "name": "c"}), (4, "brand", "insert", {"id": 3, "name": "d"})]]
+    for i in _deliver_changes(spark, folder, source, batches):
+        if i == 1:
+            current[0] = ("brand", "insert", "kafka", "brand_topic", None, None, None)
+            current.append(("other", "insert", "hbase", "dim_test_brand", "id,name", None, None))
+        run()
+    expected = [("1", "c"), ("2", "b")]
+    assert sorted(map(tuple, spark.table("dim_test_brand").select("id", "name").collect())) == expected
+    sent = spark.read.json(os.path.join(out, "facts"))
+    assert [r["sink_table"] for r in sent.collect()] == ["brand_topic"]
+    for name in ("1", ".1.crc"):
+        os.remove(os.path.join(out, "_checkpoints", "route", "commits", name))
+    run()
+    assert sorted(map(tuple, spark.table("dim_test_brand").select("id", "name").collect())) == expected
+    assert spark.read.parquet(os.path.join(out, "routed")).count() == 4
+
+
+def test_state_keeps_empty_text_and_only_inserts_revive(spark):
+    from quayside.plans import changes
+    folder = tempfile.mkdtemp(prefix="state-")
+    source, out = os.path.join(folder, "topic"), os.path.join(folder, "out")
+    os.makedirs(source)
+    table = "payment_info"
+    batches = [[(i, table, "insert", {"id": i, "payment_status": "new", "payment_type": "card"}) for i in (1, 2, 3)],
+               [(4, table, "delete", {"id": 2}), (5, table, "delete", {"id": 3}), (6, table, "update", {"id": 1, "payment_status": ""})],
+               [(7, table, "update", {"id": 2, "payment_status": "late"}), (8, table, "insert", {"id": 3, "payment_status": "again"})]]
+    no_cells = spark.createDataFrame(
+        [], "table string, key string, column string, value string, seq bigint, change_type string")
+    for _ in _deliver_changes(spark, folder, source, batches):
+        J.await_all(J.start_state_merge(spark, source, table, changes.PAYMENT_STATE_COLUMNS, lambda: no_cells, out))
+    rows = changes.payment_state_rows(J.read_state(spark, out))
+    assert sorted(map(tuple, rows.select("payment_id", "payment_status", "payment_type").collect())) == \
+        [(1, "", "card"), (3, "again", None)]

@@ -108,6 +108,19 @@ def test_merged_wide_rows_fill_gaps_from_the_other_row(spark, sf001):
     assert merged.columns == strict.columns
 
 
+def test_a_missing_field_is_filled_and_a_present_one_kept(spark):
+    from quayside.operators import wide
+    schema = ", ".join(f"{name} {kind}" for name, kind in wide.ORDER_WIDE_COLUMNS)
+
+    def row(**values):
+        return tuple(values.get(name) for name, _ in wide.ORDER_WIDE_COLUMNS)
+
+    first = spark.createDataFrame([row(detail_id=1, sku_name="old"), row(detail_id=2, tm_name="kept")], schema)
+    later = spark.createDataFrame([row(detail_id=1, sku_name="new", tm_name="found")], schema)
+    merged = wide.merge_wide(first, later).select("detail_id", "sku_name", "tm_name").collect()
+    assert sorted(map(tuple, merged)) == [(1, "old", "found"), (2, None, "kept")]
+
+
 def test_streamed_wide_rows_are_true_pairs(spark, sf001):
     def keys(df):
         return collections.Counter((r["detail_id"], r["order_id"]) for r in df.select("detail_id", "order_id").collect())
