@@ -22,6 +22,7 @@ LENGTH = 50
 GRAM = 12
 BUCKET_BYTES = 2 << 20
 SPLITTER_SAMPLE = 16 << 20
+HASH_BLOCK = 1 << 18
 FILTER_SLOTS = 1 << 23
 LAST_ID = (1 << 63) - 1
 CODEC = "zstd"
@@ -42,13 +43,20 @@ def words_at(data: np.ndarray) -> np.ndarray:
     return out[:len(data)]
 
 
-def string_hashes(data: np.ndarray) -> np.ndarray:
-    """A hash of the 50 bytes from every place on, put together from 8, 16 and 32 bytes; different strings may share one."""
-    part = words_at(data)
-    for step in (8, 16, LENGTH - 32):
-        part = part[:-step] * np.uint64(0x9E3779B97F4A7C15) + part[step:]
-        part ^= part >> np.uint64(31)
-    return part * np.uint64(0xBF58476D1CE4E5B9)
+def string_hashes(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A hash of the 50 bytes from each of the ascending places on; different strings may share one.
+
+    It is put together from 8, 16 and 32 bytes for every place of a block, so that memory follows the block.
+    """
+    hashes = np.empty(len(places), np.uint64)
+    for begin in range(0, len(data), HASH_BLOCK):
+        first, last = np.searchsorted(places, (begin, begin + HASH_BLOCK))
+        part = words_at(data[begin:begin + HASH_BLOCK + LENGTH])
+        for step in (8, 16, LENGTH - 32):
+            part = part[:-step] * np.uint64(0x9E3779B97F4A7C15) + part[step:]
+            part ^= part >> np.uint64(31)
+        hashes[first:last] = part[places[first:last] - begin] * np.uint64(0xBF58476D1CE4E5B9)
+    return hashes
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -157,7 +165,7 @@ def repeated_in(table: pa.Table) -> pa.Table:
     count, data = unpacked(table["counts"], np.uint8).astype(np.int64), unpacked(table["around"], np.uint8)
     begin = np.cumsum(count + LENGTH - 1) - (count + LENGTH - 1)
     places = ragged(begin, count)
-    hashes = string_hashes(data)[places]
+    hashes = string_hashes(data, places)
     # A sort of numbers that hold the hash's leading bits and the index is far quicker than one of indices.
     bits = np.uint64(int(len(places)).bit_length())
     ordered = np.sort(hashes >> bits << bits | np.arange(len(places), dtype=np.uint64))
