@@ -296,3 +296,15 @@ def test_state_keeps_empty_text_and_only_inserts_revive(spark):
     rows = changes.payment_state_rows(J.read_state(spark, out))
     assert sorted(map(tuple, rows.select("payment_id", "payment_status", "payment_type").collect())) == \
         [(1, "", "card"), (3, "again", None)]
+
+
+def test_a_job_runs_on_with_a_given_stream(spark, sf0001):
+    from quayside.sources.tables import stream_topic
+    topic = os.path.join(sf0001, "app_log.parquet")
+    out = tempfile.mkdtemp(prefix="running-")
+    started = J.start_raw_archive(spark, stream_topic(spark, topic), out, trigger={"processingTime": "1 second"})
+    for query in started:
+        query.processAllAvailable()
+        assert query.isActive
+        query.stop()
+    assert spark.read.parquet(os.path.join(out, "forward")).count() == spark.read.parquet(topic).where("payload is not null").count()
