@@ -11,6 +11,7 @@ the pieces of its length.
 from __future__ import annotations
 
 import os
+import re
 import unicodedata
 import zlib
 from functools import lru_cache
@@ -26,6 +27,8 @@ from quayside.llm.batches import map_batches
 from quayside.sinks.files import materialize
 
 CACHED_WORDS = 1_000_000
+# The tokenizer's words: unlike str.split(), it takes U+001C to U+001F for symbols, not for white space.
+WORD = re.compile(r"[\S\x1C-\x1F]+")
 PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
 # Byte-level vocabularies write a byte that prints as its character, the others as characters from 256 on.
 BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in PRINTED)}
@@ -34,8 +37,9 @@ BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256)
 class WordTokens(dict):
     """Token ids of words as little-endian 32-bit bytes, encoded when first asked for.
 
-    For tokenizers that treat words apart, drop white space and fold case.  Plain words, with full
-    stops or commas at their end, go straight to the model; all others take the whole way.
+    For tokenizers that treat words apart, drop white space, fold case and keep a run of symbols together.
+    Plain words go straight to the model; all others take the whole way.  Full stops and commas at a word's end
+    are encoded apart if they follow an ASCII letter or digit, so that no other symbol is in their run.
     """
 
     def __init__(self, definition: str):
@@ -48,9 +52,9 @@ class WordTokens(dict):
             self.clear()
         core = word.rstrip(".,")
         low = core.lower()
-        if core != word and core:
+        if core != word and core[-1:].isascii() and core[-1:].isalnum():
             ids = self[low if low.isalpha() and "Σ" not in core else core] + self[word[len(core):]]
-        elif low.isalpha() and "Σ" not in core and unicodedata.is_normalized("NFC", low):
+        elif core == word and low.isalpha() and "Σ" not in core and unicodedata.is_normalized("NFC", low):
             spelt = low.encode().decode("latin-1").translate(BYTE_CHARACTERS)
             ids = np.array([token.id for token in self.model.tokenize(spelt)], "<u4").tobytes()
         else:
@@ -58,6 +62,11 @@ class WordTokens(dict):
         self[word] = ids
         return ids
 
+    def encode(self, text: str) -> bytes:
+        """Token ids of a whole text."""
+        split = any(symbol in text for symbol in "\x1C\x1D\x1E\x1F")
+        return b"".join(map(self.__getitem__, WORD.findall(text) if split else text.split()))
+
 
 @lru_cache(maxsize=1)
 def word_tokens(definition: str) -> WordTokens:
@@ -83,7 +92,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = 4096, end_i
         for batch in batches:
             rows, owners, texts = [], [], batch.column(1).to_pylist()
             for row, text in enumerate(texts):
-                ids = b"".join(map(tokens.__getitem__, (text or "").split())) + end
+                ids = tokens.encode(text or "") + end
                 for piece, at in enumerate(range(0, len(ids), 4 * length)):
                     part = ids[at:at + 4 * length]
                     size = len(part) // 4
