@@ -154,10 +154,11 @@ def connected(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": nodes[ends[:, 0]], "b": nodes[ends[:, 1]]})
 
 
-def confirmed_links(docs: DataFrame, signed_docs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """(a, b): confirmed links that connect all linked nodes of every group."""
-    wanted = signed_docs.join(groups, "node").groupBy("node", "root").agg(
-        F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n_shingles"))
+def group_members(docs: DataFrame, signed_docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """(root, node, n_shingles, shingles, blocks): one row for every node of a group, however many copies its text has."""
+    row_key = F.xxhash64("doc_id", "text_key").alias("row_key")
+    wanted = signed_docs.select("node", "n_shingles", row_key).join(groups, "node").groupBy("node", "root").agg(
+        F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n_shingles"))
 
     def describe(batches):
         for batch in batches:
@@ -168,12 +169,19 @@ def confirmed_links(docs: DataFrame, signed_docs: DataFrame, groups: DataFrame,
                      pa.array([s.tobytes() for s in shingle_sets(part.column(3))], pa.binary())],
                     ["node", "root", "n_shingles", "shingles"])
 
-    texts = docs.select(F.xxhash64("text").alias("text_key"), "text").join(wanted, "text_key")
+    # Copies under other ids have other keys; rows that repeat id and text are dropped after the join.
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").select(row_key, "text") \
+        .join(wanted, "row_key").dropDuplicates(["row_key"])
     members = map_batches(texts.select("node", "root", "n_shingles", "text"), describe,
                           "node bigint, root bigint, n_shingles bigint, shingles binary")
     sizes = wanted.groupBy("root").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
-    members = materialize(members.join(sizes, "root"), "group-members")
+    return materialize(members.join(sizes, "root"), "group-members")
+
+
+def confirmed_links(docs: DataFrame, signed_docs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """(a, b): confirmed links that connect all linked nodes of every group."""
+    members = group_members(docs, signed_docs, groups)
     links = "a bigint, b bigint"
     prepare(docs.sparkSession)
 
