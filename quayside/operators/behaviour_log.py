@@ -83,6 +83,7 @@ def accepted_lines(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         s("$.page.item").alias("page_item"),
         s("$.page.item_type").alias("page_item_type"),
         J.array_items(J.field(v, "$.displays")).alias("displays"),
+        J.array_items(J.field(v, "$.actions")).alias("actions"),
         J.is_object(J.field(v, "$.err")).alias("has_err"),
         J.integer(J.field(v, "$.err.error_code")).alias("error_code"),
         "v", "payload", *keep,
@@ -128,10 +129,10 @@ def staged_lines(topic: DataFrame) -> DataFrame:
     return repair_new_visitor(materialize(accepted_lines(topic).select(*LINE_COLUMNS), "log-lines"))
 
 
-def start_records(lines: DataFrame) -> DataFrame:
+def start_records(lines: DataFrame, *further: Column | str) -> DataFrame:
     """App launches: lines whose ``start`` is an object with at least one key."""
     return lines.where(F.col("is_start")).select(
-        "topic_offset", "mid", "is_new", "ch", "vc", "ar", "ts", "entry", *START_INTEGERS)
+        "topic_offset", "mid", "is_new", "ch", "vc", "ar", "ts", "entry", *START_INTEGERS, *further)
 
 
 def page_lines(lines: DataFrame) -> DataFrame:
@@ -139,12 +140,11 @@ def page_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~F.col("is_start"))
 
 
-def page_records(lines: DataFrame) -> DataFrame:
+def page_records(lines: DataFrame, *further: Column | str) -> DataFrame:
     return page_lines(lines).select(
         "topic_offset", "mid", "is_new", "ch", "vc", "ar", "ts", "has_page", "page_id",
         "last_page_id", "during_time",
-        F.coalesce(F.size("displays"), F.lit(0)).cast("int").alias("display_count"),
-    )
+        F.coalesce(F.size("displays"), F.lit(0)).cast("int").alias("display_count"), *further)
 
 
 def page_events(lines: DataFrame) -> DataFrame:

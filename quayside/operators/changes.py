@@ -44,7 +44,7 @@ def kept_changes(topic: DataFrame) -> DataFrame:
     kept = classify_changes(topic).where(F.col("reason").isNull())
     change_type = J.loose_text(J.field(v, "$.type"))
     return kept.select(
-        "topic_offset",
+        "topic_offset", "received_at",
         J.text(J.field(v, "$.table")).alias("source_table"),
         change_type.alias("change_type"),
         F.when(change_type == "bootstrap-insert", F.lit("insert")).otherwise(change_type).alias("lookup_type"),
@@ -53,17 +53,33 @@ def kept_changes(topic: DataFrame) -> DataFrame:
 
 
 def clean_rules(rules: DataFrame) -> DataFrame:
-    """One rule per (source table, operation); the table promises duplicates are copies."""
-    return rules.dropDuplicates(["source_table", "operate_type"])
+    """One rule per (source table, operation) and period; the table promises duplicates are copies.
+
+    Rules may have a period of validity, ``valid_from`` (included) to ``valid_to`` (excluded); null or absent is open.
+    """
+    for bound in ("valid_from", "valid_to"):
+        if bound not in rules.columns:
+            rules = rules.withColumn(bound, F.lit(None).cast("timestamp"))
+    return rules.dropDuplicates(["source_table", "operate_type", "valid_from"])
+
+
+def replace_rules(rules: DataFrame, following: DataFrame, at: Column) -> DataFrame:
+    """A rule table with its history: ``following`` replaces all rules in force at the instant ``at``."""
+    rules = clean_rules(rules).where(F.col("valid_from").isNull() | (F.col("valid_from") < at))
+    ended = F.when(F.col("valid_to") < at, F.col("valid_to")).otherwise(at)
+    return rules.withColumn("valid_to", ended).unionByName(
+        clean_rules(following).withColumn("valid_from", at).withColumn("valid_to", F.lit(None).cast("timestamp")))
 
 
 def match_rules(changes: DataFrame, rules: DataFrame, how: str = "inner") -> DataFrame:
-    """Attach the matching rule's sink fields (rules are a small, size-checked broadcast)."""
+    """Attach the sink fields of the rule in force when each change was received (rules are a small, size-checked broadcast)."""
     r = broadcast_if_small(clean_rules(rules).select(
-        F.col("source_table").alias("_rt"), F.col("operate_type").alias("_rop"),
-        "sink_type", "sink_table", "sink_columns"))
-    cond = (changes["source_table"] == r["_rt"]) & (changes["lookup_type"] == r["_rop"])
-    return changes.join(r, cond, how)
+        F.col("source_table").alias("_rt"), F.col("operate_type").alias("_rop"), F.col("valid_from").alias("_from"),
+        F.col("valid_to").alias("_to"), "sink_type", "sink_table", "sink_columns"))
+    cond = (changes["source_table"] == r["_rt"]) & (changes["lookup_type"] == r["_rop"]) & \
+        (r["_from"].isNull() | (changes["received_at"] >= r["_from"])) & \
+        (r["_to"].isNull() | (changes["received_at"] < r["_to"]))
+    return changes.join(r, cond, how).drop("_from", "_to")
 
 
 def prune_columns(data: Column, sink_columns: Column) -> Column:
@@ -76,7 +92,8 @@ def prune_columns(data: Column, sink_columns: Column) -> Column:
 def route(changes: DataFrame, rules: DataFrame) -> DataFrame:
     """Routed changes: target 'fact' or 'dim', the sink table and the pruned data.
 
-    ``json`` is the pruned data with the JSON types it came with, as the fact streams carry it.
+    ``payload`` is the pruned data with the JSON types it came with, so that a fact's sink table, with the
+    change's ``topic_offset`` and ``received_at``, is a topic again.
     """
     m = match_rules(changes, rules)
     target = F.lit(None).cast("string")
@@ -85,7 +102,8 @@ def route(changes: DataFrame, rules: DataFrame) -> DataFrame:
     return m.withColumn("target", target).where(F.col("target").isNotNull()).select(
         "topic_offset", "target", "sink_table", "source_table", "change_type",
         prune_columns(F.col("data"), F.col("sink_columns")).alias("data"),
-        F.to_json(prune_columns(F.col("typed_data"), F.col("sink_columns")), {"ignoreNullFields": "false"}).alias("json"))
+        F.to_json(prune_columns(F.col("typed_data"), F.col("sink_columns")), {"ignoreNullFields": "false"}).alias("payload"),
+        "received_at")
 
 
 def route_audit(changes: DataFrame, rules: DataFrame) -> DataFrame:
@@ -99,7 +117,8 @@ def route_audit(changes: DataFrame, rules: DataFrame) -> DataFrame:
 
 def dim_table_specs(rules: DataFrame) -> DataFrame:
     """Dimension tables the rules call for: columns, key (default 'id') and table options."""
-    r = clean_rules(rules).where((F.col("sink_type") == "hbase") & (F.col("operate_type") == "insert"))
+    r = clean_rules(rules).where((F.col("sink_type") == "hbase") & (F.col("operate_type") == "insert")) \
+        .dropDuplicates(["source_table", "sink_table", "sink_columns", "sink_pk", "sink_extend"])
     cols = F.when(F.col("sink_columns").isNull() | (F.col("sink_columns") == ""), F.array().cast("array<string>")) \
         .otherwise(F.split("sink_columns", ","))
     pk = F.when(F.col("sink_pk").isNull() | (F.col("sink_pk") == ""), F.lit("id")).otherwise(F.col("sink_pk"))

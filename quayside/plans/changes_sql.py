@@ -92,6 +92,33 @@ FROM win GROUP BY tbl, key
 DIM_UPSERT = _merge(False)
 DIM_UPSERT_WITH_DELETES = _merge(True)
 
+# Whole row states per change by a running merge of maps; numbers compare by value.
+_SAME = "coalesce(CAST(TRY_CAST(CASE WHEN regexp_full_match({v}, '-?[0-9]+(\\.[0-9]+)?') THEN {v} END AS DECIMAL(30,8)) AS VARCHAR), {v})"
+DIM_HISTORY = CHANGES_CTE + f"""
+, cells AS (
+  {_SNAPSHOT_CELLS}
+  UNION ALL
+  SELECT sink_table, CAST(TRY_CAST(data['id'] AS BIGINT) AS VARCHAR), e.key, e.value, topic_offset, false
+  FROM routed, unnest(map_entries(data)) AS u(e)
+  WHERE target = 'dim' AND TRY_CAST(data['id'] AS BIGINT) IS NOT NULL
+), steps AS (SELECT DISTINCT tbl, key, seq FROM cells
+), grid AS (
+  SELECT s.tbl, s.key, s.seq, c.col, (arg_max({{'v': nullif(c.val, '')}}, c.seq)).v AS val
+  FROM steps s JOIN cells c ON c.tbl = s.tbl AND c.key = s.key AND c.seq <= s.seq GROUP BY ALL
+), states AS (
+  SELECT tbl, key, seq, map_from_entries(list({{'key': col, 'value': val}} ORDER BY col) FILTER (WHERE val IS NOT NULL)) AS cols,
+    list(col || '=' || {_SAME.format(v="val")} ORDER BY col) FILTER (WHERE val IS NOT NULL) AS same
+  FROM grid GROUP BY ALL
+), begun AS (
+  SELECT * FROM states
+  WINDOW w AS (PARTITION BY tbl, key ORDER BY seq)
+  QUALIFY row_number() OVER w = 1 OR same IS DISTINCT FROM lag(same) OVER w
+)
+SELECT tbl AS sink_table, key AS id, row_number() OVER w AS version, d.received_at AS valid_from,
+  lead(d.received_at) OVER w AS valid_to, cols
+FROM begun LEFT JOIN db_changes d ON d.topic_offset = seq WINDOW w AS (PARTITION BY tbl, key ORDER BY seq)
+"""
+
 
 def _state(topic: str, columns) -> str:
     keep = ", ".join(f"'{c}'" for c in list(columns) + ["id"])

@@ -86,7 +86,8 @@ def snapshot_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     return cells
 
 
-def _run_cdc(spark: SparkSession, base_dir: str, run: str) -> str:
+def run_routing(spark: SparkSession, base_dir: str, run: str) -> str:
+    """Route the change log once; returns the folder of the routing job's outputs."""
     out = os.path.join(run, "cdc")
     J.await_all(*J.start_cdc_split(spark, table_path(base_dir, "db_changes"),
                                   lambda: read_rules(spark, base_dir),
@@ -98,8 +99,8 @@ def cdc_split_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Change routing as a stream, rules re-read per micro-batch; returns the routed changes."""
     ensure_settings(spark)
     run = fresh_folder(spark, "cdc_split_stream")
-    out = _run_cdc(spark, base_dir, run)
-    return spark.read.parquet(os.path.join(out, "routed")).drop("batch")
+    out = run_routing(spark, base_dir, run)
+    return J.read_routed(spark, out)
 
 
 def _run_order_wide(spark: SparkSession, base_dir: str, run: str) -> str:
@@ -131,7 +132,7 @@ def dim_refresh_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     ensure_settings(spark)
     run = fresh_folder(spark, "dim_refresh_enrich")
-    cdc = _run_cdc(spark, base_dir, run)
+    cdc = run_routing(spark, base_dir, run)
     J.await_all(J.start_dim_refresh_enrich(
         spark, table_path(base_dir, "order_detail"), os.path.join(cdc, "dims"),
         lambda: read_dimension(spark, base_dir, "dim_sku_info"), run))

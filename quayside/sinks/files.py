@@ -1,8 +1,9 @@
 """File outputs that survive replays and restarts.
 
-Micro-batch outputs are written to a folder named by the batch id with
-overwrite, so a batch replayed after a failure replaces its own output
-instead of adding a second copy.  Snapshot tables (dimensions) are written
+Micro-batch outputs are committed once: a batch is written to a hidden
+folder, which then gets the batch's name in one rename.  A batch replayed
+after a failure finds that name taken and leaves it, so a job reading the
+folders as a stream sees every row once.  Snapshot tables (dimensions) are written
 as a new version folder and published by atomically replacing a small
 pointer file, so readers see either the old or the new version, never a
 partly written one.
@@ -11,6 +12,7 @@ partly written one.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,16 +23,23 @@ def batch_folder(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch={batch_id}")
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one micro-batch's rows to its own folder, replacing a previous attempt."""
-    df.write.mode("overwrite").format(fmt).save(batch_folder(root, batch_id))
-
-
 def _fs(spark: SparkSession, path: str):
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> bool:
+    """Commit one micro-batch's rows to its own folder; returns False if an earlier attempt has done so already."""
+    final, fs = _fs(df.sparkSession, batch_folder(root, batch_id))
+    if fs.exists(final):
+        return False
+    attempt, _ = _fs(df.sparkSession, os.path.join(root, f"_attempt-{batch_id}-{uuid.uuid4().hex[:8]}"))
+    df.write.format(fmt).partitionBy(*partition_by).save(str(attempt))
+    if not fs.rename(attempt, final):
+        raise OSError(f"could not commit {final}")
+    return True
+
+
 def publish_version(spark: SparkSession, root: str, version: int) -> None:
     """Point readers of ``root`` at ``version`` with an atomic rename of the pointer file."""
     jvm = spark._jvm

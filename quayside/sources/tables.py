@@ -63,6 +63,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath) and fs.getFileStatus(jpath).isFile()
 
 
+def has_files(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path (on any Hadoop file system) matches a pattern."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(jpath)
+    return found is not None and len(found) > 0
+
+
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts: folders as they are, a single file as a one-file glob."""
     if is_file(spark, path):
