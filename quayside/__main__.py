@@ -3,8 +3,8 @@
     python -m quayside list
     python -m quayside run visitor_stats --input /data/inputs --output /data/visitor_stats
 
-A job is any public function of ``quayside.plans.{traffic,sales,changes,streams}`` taking
-``(spark, base_dir)``.  The session comes from ``spark-submit`` or is built locally.
+A job is any public function of the modules in ``MODULES`` that takes ``(spark, base_dir)``.  The session
+comes from ``spark-submit`` or is built locally.
 """
 
 from __future__ import annotations
@@ -12,11 +12,11 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from quayside.plans import changes, sales, streams, traffic
+from quayside.plans import changes, journeys, sales, streams, traffic, warehouse
 
-MODULES = (traffic, sales, changes, streams)
+MODULES = (traffic, sales, changes, journeys, warehouse, streams)
 HELPERS = {"app_log", "lines", "orders", "payments", "dimensions", "routed", "snapshot_cells",
-           "enriched_pairs", "order_wide_rows", "changes"}
+           "enriched_pairs", "order_wide_rows", "changes", "both_logs"}
 
 
 def jobs() -> dict:

@@ -116,6 +116,14 @@ def as_text_map(v: Column) -> Column:
     return F.transform_values(object_map(v), convert)
 
 
+def comparable(v: Column) -> Column:
+    """A JSON value as text that is equal for equal values: 12.50 equals 12.5 and no text; null for a JSON null."""
+    number = F.coalesce(F.regexp_replace(F.try_variant_get(v, "$", "decimal(38,18)").cast("string"), r"\.?0+$", ""),
+                        F.try_variant_get(v, "$", "double").cast("string"))
+    return F.when(F.is_variant_null(v), F.lit(None).cast("string")).when(is_number(v), F.concat(F.lit("number "), number)) \
+        .when(is_string(v), F.concat(F.lit("text "), text(v))).otherwise(F.to_json(v))
+
+
 def blank(s: Column) -> Column:
     """True for null text or text made only of white space."""
     return s.isNull() | s.rlike(r"^\s*$")

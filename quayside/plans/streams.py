@@ -155,3 +155,19 @@ def visitor_stats_restart(spark: SparkSession, base_dir: str) -> DataFrame:
     load_visitor_stats(stats, table)
     return spark.read.parquet(table).select(*VS.COLUMNS)
 
+
+
+def route_while_running(spark: SparkSession, base_dir: str, current_rules, every: str = "1 second") -> DataFrame:
+    """Route the change log by a job that keeps running, until it has caught up; returns the routed changes.
+
+    ``current_rules()`` is called at every trigger.  A rule with a period of validity applies to the changes received
+    in it, so a replaced rule table takes effect at its time, also within a micro-batch.
+    """
+    ensure_settings(spark)
+    out = os.path.join(fresh_folder(spark, "route_while_running"), "cdc")
+    running = J.start_cdc_split(spark, table_path(base_dir, "db_changes"), current_rules,
+                                lambda: snapshot_cells(spark, base_dir), out, trigger={"processingTime": every})
+    for query in running:
+        query.processAllAvailable()
+        query.stop()
+    return J.read_routed(spark, out)

@@ -135,6 +135,21 @@ def device_sessions_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return V.device_sessions_daily(lines(spark, base_dir))
 
 
+PAGE_STEPS = (1, 2, 3, 5, 10, 20, 50)
+SECOND_STEPS = (0, 10, 30, 60, 180, 600, 1800)
+
+
+def session_length_histogram_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sessions per day by page count and time on page, each counted under the largest step it reaches."""
+    def step(value, steps: tuple[int, ...]):
+        reached = F.filter(F.array(*map(F.lit, steps)), lambda lower: lower <= value)
+        return F.coalesce(F.array_max(reached), F.lit(steps[0]))
+
+    sessions = V.device_sessions(lines(spark, base_dir))
+    return sessions.groupBy(TM.utc_day(F.col("entry_ts")).alias("day"), step(F.col("pages"), PAGE_STEPS).alias("pages_from"),
+                            step(F.col("dur_sum") / 1000, SECOND_STEPS).alias("seconds_from")).agg(F.count("*").alias("sessions"))
+
+
 def channel_daily_active(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per channel and day: active devices, new devices and launches."""
     ln = lines(spark, base_dir)

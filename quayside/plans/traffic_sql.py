@@ -190,6 +190,18 @@ SELECT mid, DATE '1970-01-01' + CAST(floor(entry_ts / 86400000) AS INTEGER) AS d
 FROM sess GROUP BY ALL
 """
 
+SESSION_LENGTH_HISTOGRAM_DAILY = LOG_CTE + """
+, marked AS (
+  SELECT *, sum(CASE WHEN entry THEN 1 ELSE 0 END) OVER (PARTITION BY mid ORDER BY ts, topic_offset) AS session FROM events
+), sessions AS (
+  SELECT min(day) FILTER (entry) AS day, count(*) AS pages, sum(coalesce(during_time, 0)) / 1000 AS seconds
+  FROM marked WHERE session > 0 GROUP BY mid, session
+)
+SELECT day, list_max(list_filter([1, 2, 3, 5, 10, 20, 50], lambda x: x <= pages)) AS pages_from,
+  coalesce(list_max(list_filter([0, 10, 30, 60, 180, 600, 1800], lambda x: x <= seconds)), 0) AS seconds_from, count(*) AS sessions
+FROM sessions GROUP BY ALL
+"""
+
 CHANNEL_DAILY_ACTIVE = LOG_CTE + """
 SELECT day, ch, count(DISTINCT mid) AS active, count(DISTINCT mid) FILTER (WHERE is_new = '1') AS new_devices,
        count(*) FILTER (WHERE is_start) AS launches

@@ -32,6 +32,8 @@ def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet", p
     """Commit one micro-batch's rows to its own folder; returns False if an earlier attempt has done so already."""
     final, fs = _fs(df.sparkSession, batch_folder(root, batch_id))
     if fs.exists(final):
+        # A stateful query fails unless its replayed batch is computed as well.
+        df.write.format("noop").mode("overwrite").save()
         return False
     attempt, _ = _fs(df.sparkSession, os.path.join(root, f"_attempt-{batch_id}-{uuid.uuid4().hex[:8]}"))
     df.write.format(fmt).partitionBy(*partition_by).save(str(attempt))

@@ -10,7 +10,7 @@ import os
 
 import duckdb
 
-TABLES = ("app_log", "db_changes", "order_info", "order_detail", "payment_info", "table_process",
+TABLES = ("app_log", "visit_log", "db_changes", "fact_changes", "order_info", "order_detail", "payment_info", "table_process",
           "dim_user_info", "dim_base_province", "dim_sku_info", "dim_base_category3", "dim_base_trademark")
 
 

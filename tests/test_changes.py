@@ -12,6 +12,7 @@ CASES = [
     ("dim_table_create", changes_sql.DIM_TABLE_CREATE),
     ("dim_upsert", changes_sql.DIM_UPSERT),
     ("dim_upsert_with_deletes", changes_sql.DIM_UPSERT_WITH_DELETES),
+    ("dim_history", changes_sql.DIM_HISTORY),
     ("order_state_merge", changes_sql.ORDER_STATE_MERGE),
     ("payment_state_merge", changes_sql.PAYMENT_STATE_MERGE),
 ]

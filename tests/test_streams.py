@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.plans import changes_sql, streams, traffic, traffic_sql
+from quayside.sinks.topics import read_messages
 from quayside.streaming import jobs as J
 from tests.compare import assert_same, spark_rows
 
@@ -61,6 +62,49 @@ def test_log_split_stream_resumes_without_loss_or_repeats(spark, sf0001):
         sorted(spark_rows(whole.select("kind", "topic_offset", "item_pos")))
 
 
+def _lose_commit(out, name, batch):
+    """Forget that a batch was finished, as a stop before the commit does; the query runs it again."""
+    folder = os.path.join(out, "_checkpoints", name, "commits")
+    for file in (str(batch), f".{batch}.crc"):
+        os.remove(os.path.join(folder, file))
+
+
+def test_a_replayed_batch_reaches_downstream_jobs_once(spark, sf0001):
+    """The visits job reads the split's folders as a stream before and after a batch of the split runs again."""
+    folder, files = _chunks(spark, os.path.join(sf0001, "app_log.parquet"), 2)
+    source, out = os.path.join(folder, "topic"), os.path.join(folder, "out")
+    os.makedirs(source)
+
+    def read_pages():
+        events = J.page_event_stream(spark, out).select("topic_offset", "page_id")
+        J.await_all(events.writeStream.format("parquet").option("path", os.path.join(folder, "seen"))
+                    .option("checkpointLocation", os.path.join(folder, "seen-progress")).trigger(availableNow=True).start())
+        return spark.read.parquet(os.path.join(folder, "seen"))
+
+    _deliver(files, source)
+    J.await_all(*J.start_log_split(spark, source, out))
+    once = read_pages().count()
+    _lose_commit(out, "split", 1)
+    J.await_all(*J.start_log_split(spark, source, out))
+    again = read_pages()
+    assert once == again.count() == traffic.page_log(spark, sf0001).where("has_page").count()
+
+
+def test_log_split_keeps_lines_whose_offsets_repeat(spark):
+    """Made-up lines of two topic partitions, which number their messages alike."""
+    import json
+    folder = tempfile.mkdtemp(prefix="partitions-")
+    rows = [(1, json.dumps({"common": {"mid": mid, "is_new": "0"}, "page": {"page_id": page}, "ts": 1_710_000_000_000}))
+            for mid, page in (("a", "home"), ("b", "mine"))]
+    rows += [(2, json.dumps({"common": {"mid": mid}, "start": {"entry": "icon"}, "ts": 1_710_000_000_000})) for mid in "ab"]
+    spark.createDataFrame(rows, "topic_offset bigint, payload string").withColumn("received_at", F.current_timestamp()) \
+        .write.parquet(os.path.join(folder, "topic"))
+    J.await_all(*J.start_log_split(spark, os.path.join(folder, "topic"), folder))
+    found = J.read_log_split(spark, folder).select("kind", "topic_offset", "mid", "page_id").collect()
+    assert sorted(map(tuple, found), key=str) == [
+        ("page", 1, "a", "home"), ("page", 1, "b", "mine"), ("start", 2, "a", None), ("start", 2, "b", None)]
+
+
 def test_visitor_stats_load_is_idempotent_after_a_stop(spark, sf0001):
     table = os.path.join(tempfile.mkdtemp(prefix="stats-"), "visitor_stats")
     stats = traffic.visitor_stats(spark, sf0001)
@@ -155,7 +199,7 @@ def test_change_routing_resumes_without_loss_or_repeats(spark, sf001):
         _deliver(part, source)
         J.await_all(*J.start_cdc_split(spark, source, lambda: read_rules(spark, sf001),
                                       lambda: streams.snapshot_cells(spark, sf001), out, trigger_files=1))
-    resumed = spark.read.parquet(os.path.join(out, "routed")).drop("batch")
+    resumed = J.read_routed(spark, out)
     assert sorted(spark_rows(resumed)) == sorted(spark_rows(changes.cdc_split(spark, sf001)))
     from quayside.sinks.files import read_current
     dims = read_current(spark, os.path.join(out, "dims")).select("sink_table", "id", "cols")
@@ -226,7 +270,7 @@ def test_routed_orders_can_be_read_as_order_facts(spark, sf0001):
     from quayside.sources.tables import read_rules, read_topic
     routed = changes.route(changes.kept_changes(read_topic(spark, sf0001, "db_changes")), read_rules(spark, sf0001))
     inserts = routed.where("source_table = 'order_info' and target = 'fact' and change_type = 'insert'")
-    sent = inserts.select("topic_offset", F.current_timestamp().alias("received_at"), F.col("json").alias("payload"))
+    sent = inserts.select("topic_offset", F.current_timestamp().alias("received_at"), "payload")
     read = facts.orders(sent)
     assert read.count() == inserts.count() > 0
     amounts = read.join(inserts, "topic_offset").where(
@@ -271,13 +315,15 @@ def test_declared_tables_follow_rules_and_survive_a_replay(spark):
         run()
     expected = [("1", "c"), ("2", "b")]
     assert sorted(map(tuple, spark.table("dim_test_brand").select("id", "name").collect())) == expected
-    sent = spark.read.json(os.path.join(out, "facts"))
-    assert [r["sink_table"] for r in sent.collect()] == ["brand_topic"]
+    facts = J.read_routed(spark, out).where("target = 'fact'")
+    assert [r["sink_table"] for r in facts.collect()] == ["brand_topic"]
+    sent = read_messages(spark, J.fact_topic(out, "brand_topic")).collect()
+    assert [(r["topic_offset"], r["payload"]) for r in sent] == [(4, '{"id":3,"name":"d"}')]
     for name in ("1", ".1.crc"):
         os.remove(os.path.join(out, "_checkpoints", "route", "commits", name))
     run()
     assert sorted(map(tuple, spark.table("dim_test_brand").select("id", "name").collect())) == expected
-    assert spark.read.parquet(os.path.join(out, "routed")).count() == 4
+    assert J.read_routed(spark, out).count() == 4
 
 
 def test_state_keeps_empty_text_and_only_inserts_revive(spark):
