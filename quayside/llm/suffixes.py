@@ -23,6 +23,7 @@ GRAM = 12
 BUCKET_BYTES = 2 << 20
 SPLITTER_SAMPLE = 16 << 20
 HASH_BLOCK = 1 << 18
+STRINGS_AT_ONCE = 1 << 19
 FILTER_SLOTS = 1 << 23
 LAST_ID = (1 << 63) - 1
 CODEC = "zstd"
@@ -89,8 +90,9 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All indices of ranges with the given starts and lengths, one after another."""
-    before = np.cumsum(lengths) - lengths
-    return np.arange(lengths.sum()) + np.repeat(starts - before, lengths)
+    out = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+    out += np.arange(len(out))
+    return out
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -159,6 +161,22 @@ def equal_runs(data: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.nda
     return places, run
 
 
+def later_strings(data: np.ndarray, places: np.ndarray, hashes: np.ndarray, chosen: np.ndarray, begin: np.ndarray,
+                  ids: np.ndarray) -> np.ndarray:
+    """Places of the chosen strings that a document with a smaller id has too."""
+    # A sort of numbers that hold the hash's leading bits and the index is far quicker than one of indices.
+    bits = np.uint64(int(len(chosen)).bit_length())
+    ordered = np.sort(hashes[chosen] >> bits << bits | np.arange(len(chosen), dtype=np.uint64))
+    same = ordered[1:] >> bits == ordered[:-1] >> bits
+    often = (ordered & ((np.uint64(1) << bits) - np.uint64(1)))[np.append(same, False) | np.insert(same, 0, False)].astype(np.int64)
+    del ordered, same
+    found, run = equal_runs(data, places[chosen[np.sort(often)]])
+    owner = ids[np.searchsorted(begin, found, side="right") - 1]
+    smallest = np.full(run.max(initial=-1) + 1, LAST_ID)
+    np.minimum.at(smallest, run, owner)
+    return found[owner > smallest[run]]
+
+
 def repeated_in(table: pa.Table) -> pa.Table:
     """Spans of one bucket that a document with a smaller id has too."""
     ids, keys, starts = (unpacked(table[name], np.int64) for name in PACKED[:3])
@@ -166,16 +184,11 @@ def repeated_in(table: pa.Table) -> pa.Table:
     begin = np.cumsum(count + LENGTH - 1) - (count + LENGTH - 1)
     places = ragged(begin, count)
     hashes = string_hashes(data, places)
-    # A sort of numbers that hold the hash's leading bits and the index is far quicker than one of indices.
-    bits = np.uint64(int(len(places)).bit_length())
-    ordered = np.sort(hashes >> bits << bits | np.arange(len(places), dtype=np.uint64))
-    same = ordered[1:] >> bits == ordered[:-1] >> bits
-    often = (ordered & ((np.uint64(1) << bits) - np.uint64(1)))[np.append(same, False) | np.insert(same, 0, False)].astype(np.int64)
-    found, run = equal_runs(data, places[np.sort(often)])
-    record = np.searchsorted(begin, found, side="right") - 1
-    smallest = np.full(run.max(initial=-1) + 1, LAST_ID)
-    np.minimum.at(smallest, run, ids[record])
-    later = np.sort(found[ids[record] > smallest[run]])
+    # Equal strings have equal hashes, so the strings are compared in parts by hash, which bounds the memory of the sorts.
+    parts = np.uint64(len(places) // STRINGS_AT_ONCE + 1)
+    later = np.sort(np.concatenate([later_strings(data, places, hashes, np.flatnonzero(hashes % parts == part), begin, ids)
+                                    for part in np.arange(parts)]))
+    del hashes, places
     record = np.searchsorted(begin, later, side="right") - 1
     new = np.ones(len(later), bool)
     new[1:] = (np.diff(later) > 1) | (np.diff(record) > 0)
