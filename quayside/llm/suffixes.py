@@ -60,21 +60,29 @@ def string_hashes(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of neighbouring 50-byte strings that share an anchor: first start, number of starts, anchor."""
-    if len(data) < LENGTH:
-        return (np.zeros(0, np.int64),) * 3
+def least_grams(data: np.ndarray) -> np.ndarray:
+    """For every 50-byte string, the place of its 12-byte gram with the smallest hash; the first of equal ones."""
     low = words_at(data)
     high = np.concatenate([low[8:], np.zeros(8, np.uint64)]) & np.uint64(0xFFFFFFFF)
     order = low * np.uint64(0x9E3779B97F4A7C15) ^ high * np.uint64(0xC2B2AE3D27D4EB4F)
     order = (order ^ order >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
-    order = order >> np.uint64(32) << np.uint64(32) | np.arange(len(data), dtype=np.uint64)
-    least, span, window = order, 1, LENGTH - GRAM + 1
+    least = order >> np.uint64(32) << np.uint64(32) | np.arange(len(data), dtype=np.uint64)
+    span, window = 1, LENGTH - GRAM + 1
     while 2 * span <= window:
         least, span = np.minimum(least[:-span], least[span:]), 2 * span
     least = np.minimum(least[:len(least) - (window - span)], least[window - span:])
+    return (least[:len(data) - LENGTH + 1] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+
+
+def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of neighbouring 50-byte strings that share an anchor: first start, number of starts, anchor."""
+    if len(data) < LENGTH:
+        return (np.zeros(0, np.int64),) * 3
     starts = len(data) - LENGTH + 1
-    anchor = (least[:starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    anchor = np.empty(starts, np.int64)
+    for begin in range(0, starts, HASH_BLOCK):
+        end = min(begin + HASH_BLOCK, starts)
+        anchor[begin:end] = least_grams(data[begin:end + LENGTH - 1]) + begin
     inside = np.zeros(len(data) + 1, np.int32)
     long = np.diff(offsets) >= LENGTH
     np.add.at(inside, offsets[:-1][long], 1)
@@ -186,9 +194,10 @@ def repeated_in(table: pa.Table) -> pa.Table:
     hashes = string_hashes(data, places)
     # Equal strings have equal hashes, so the strings are compared in parts by hash, which bounds the memory of the sorts.
     parts = np.uint64(len(places) // STRINGS_AT_ONCE + 1)
-    later = np.sort(np.concatenate([later_strings(data, places, hashes, np.flatnonzero(hashes % parts == part), begin, ids)
-                                    for part in np.arange(parts)]))
+    later = [later_strings(data, places, hashes, np.flatnonzero(hashes % parts == part), begin, ids) for part in np.arange(parts)]
     del hashes, places
+    later = np.concatenate(later)
+    later.sort()
     record = np.searchsorted(begin, later, side="right") - 1
     new = np.ones(len(later), bool)
     new[1:] = (np.diff(later) > 1) | (np.diff(record) > 0)
