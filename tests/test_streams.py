@@ -181,11 +181,35 @@ def test_topic_sink_routes_messages_by_column(spark):
     assert spark.read.parquet(os.path.join(folder, "out")).count() == 3
 
 
-def test_late_rows_are_counted(spark, sf001):
-    split = os.path.join(tempfile.mkdtemp(prefix="late-"), "split")
-    J.await_all(*J.start_log_split(spark, os.path.join(sf001, "app_log.parquet"), split))
-    dropped = J.await_all(J.start_bounce(spark, split, os.path.dirname(split)))
-    assert all(isinstance(v, int) and v >= 0 for v in dropped.values())
+def _log_lines(spark, folder, times, first):
+    """One delivery of made-up page views of as many devices, at the given seconds."""
+    import json
+    rows = [(first + i, json.dumps({"common": {"mid": f"m{first + i}", "is_new": "0"}, "page": {"page_id": "home"},
+                                    "ts": 1_710_000_000_000 + 1000 * at})) for i, at in enumerate(times)]
+    part = os.path.join(folder, f"part{first}")
+    spark.createDataFrame(rows, "topic_offset bigint, payload string").withColumn("received_at", F.current_timestamp()) \
+        .select("topic_offset", "received_at", "payload").coalesce(1).write.parquet(part)
+    return [os.path.join(part, f) for f in os.listdir(part) if f.endswith(".parquet")]
+
+
+def test_late_rows_are_counted_or_kept(spark):
+    """Rows over 10 s behind earlier deliveries: a windowed job drops and counts them; the late split keeps them."""
+    folder = tempfile.mkdtemp(prefix="late-")
+    source, split = os.path.join(folder, "topic"), os.path.join(folder, "split")
+    os.makedirs(source)
+    deliveries = [[0, 100, 3], [95, 40, 89, 400], [300, 395, 391]]
+    for i, times in enumerate(deliveries):
+        _deliver(_log_lines(spark, folder, times, 10 * i), source)
+        J.await_all(*J.start_log_split(spark, source, split))
+        counted = J.await_all(J.start_bounce(spark, split, folder))
+        J.await_all(J.start_late_split(J.page_event_stream(spark, split), "ts", os.path.join(folder, "parted")))
+    # Two streams of stretches each drop the view at 300 s.
+    assert list(counted.values()) == [2]
+    _lose_commit(os.path.join(folder, "parted"), "late", 2)
+    J.await_all(J.start_late_split(J.page_event_stream(spark, split), "ts", os.path.join(folder, "parted")))
+    on_time, late = [sorted(r[0] for r in spark.read.parquet(os.path.join(folder, "parted", name)).select("topic_offset").collect())
+                     for name in ("on_time", "late")]
+    assert late == [11, 12, 20] and on_time == [0, 1, 2, 10, 13, 21, 22]
 
 
 def test_change_routing_resumes_without_loss_or_repeats(spark, sf001):

@@ -135,10 +135,13 @@ def test_streamed_payment_rows_are_true_pairs(spark, sf001):
     assert not (stream - batch) and sum(stream.values()) > 0.9 * sum(batch.values())
 
 
-def test_streamed_bounces_agree_with_batch(spark, sf001):
-    batch = {r["topic_offset"] for r in traffic.bounce_detect(spark, sf001).select("topic_offset").collect()}
-    stream = {r["topic_offset"] for r in streams.bounce_detect_stream(spark, sf001).select("topic_offset").collect()}
-    assert len(batch & stream) >= 0.95 * len(batch)
+def test_streamed_bounces_are_those_the_watermark_has_passed(spark, sf001):
+    """Exactly the batch bounces, but for entries whose next ten-second stretch is still open at the end."""
+    batch = {r["topic_offset"]: r["ts"] for r in traffic.bounce_detect(spark, sf001).collect()}
+    stream = {r["topic_offset"] for r in streams.bounce_detect_stream(spark, sf001).collect()}
+    watermark = traffic.page_log(spark, sf001).where("has_page").agg({"ts": "max"}).first()[0] - 10_000
+    closed = {offset for offset, ts in batch.items() if (ts // 10_000 + 2) * 10_000 <= watermark}
+    assert closed <= stream <= set(batch) and len(batch) - len(closed) < 10
 
 
 def test_streamed_visitor_stats_obey_count_laws(spark, sf001):
