@@ -39,12 +39,16 @@ def rejected_changes(topic: DataFrame) -> DataFrame:
 
 
 def kept_changes(topic: DataFrame) -> DataFrame:
-    """Cleaned changes: source table, type as received, lookup type and data as a text map."""
+    """Cleaned changes: source table, type as received, lookup type and data as a text map.
+
+    ``commit_s`` (epoch seconds) and ``xid`` give the order of commits in the source database.
+    """
     v = F.col("v")
     kept = classify_changes(topic).where(F.col("reason").isNull())
     change_type = J.loose_text(J.field(v, "$.type"))
     return kept.select(
         "topic_offset", "received_at",
+        J.integer(J.field(v, "$.ts")).alias("commit_s"), J.integer(J.field(v, "$.xid")).alias("xid"),
         J.text(J.field(v, "$.table")).alias("source_table"),
         change_type.alias("change_type"),
         F.when(change_type == "bootstrap-insert", F.lit("insert")).otherwise(change_type).alias("lookup_type"),

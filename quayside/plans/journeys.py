@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from quayside.functions import json as J
 from quayside.functions import time as TM
 from quayside.operators import behaviour_log as BL
+from quayside.operators import changes as CH
 from quayside.operators import facts as FX
 from quayside.operators import wide as W
-from quayside.operators.nearest import HOUR_MS, with_nearest
+from quayside.operators.joins import broadcast_if_small
+from quayside.operators.nearest import HOUR_MS, with_nearest, with_place
 from quayside.plans import sales
 from quayside.session import ensure_settings
 from quayside.sinks.files import materialize
-from quayside.sources.tables import read_topic
+from quayside.sources.tables import read_dimension, read_topic
 
 LOG_TOPICS = ("app_log", "visit_log")
 LINE_ORDER = ["ts", "topic", "topic_offset"]
@@ -68,6 +70,56 @@ def display_position_ctr_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return per_position.withColumn("ctr", F.col("detail_views") / F.col("impressions"))
 
 
+def _row_changes(spark: SparkSession, base_dir: str, topic: str, table: str) -> DataFrame:
+    """Kept inserts and updates of one table, with the row's integral id."""
+    kept = CH.kept_changes(read_topic(spark, base_dir, topic))
+    row_id = J.integer(F.col("typed_data")["id"])
+    return kept.where((F.col("source_table") == table) & F.col("change_type").isin("insert", "bootstrap-insert", "update")) \
+        .withColumn("id", row_id).where("id is not null")
+
+
+def order_status_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every status that each order went through and for how long, in the order of commits, not of arrival."""
+    ensure_settings(spark)
+    first, second = [_row_changes(spark, base_dir, name, "order_info").withColumn("topic", F.lit(i))
+                     for i, name in enumerate(("fact_changes", "db_changes"))]
+    status = J.text(F.col("typed_data")["order_status"])
+    steps = materialize(first.unionByName(second).where("commit_s is not null and xid is not null").select(
+        F.col("id").alias("order_id"), F.struct("commit_s", "xid", "topic", "topic_offset").alias("at"),
+        status.alias("order_status")).where("order_status is not null"), "order-statuses")
+    day = F.floor(F.col("at.commit_s") / 86_400)
+    before = with_nearest(steps, ["order_id"], ["at"], ["order_status"], day)
+    begun = materialize(before.where("not order_status <=> near_order_status").drop("near_order_status"), "order-steps")
+    timeline = with_nearest(with_place(begun, ["order_id"], "at", day, "step").withColumn("left_s", F.col("at.commit_s")),
+                            ["order_id"], ["at"], ["left_s"], day, after=True)
+    return timeline.select("order_id", "step", "order_status", F.timestamp_seconds("at.commit_s").alias("entered_at"),
+                           F.timestamp_seconds("near_left_s").alias("left_at"),
+                           (F.col("near_left_s") - F.col("at.commit_s")).alias("seconds"))
+
+
+def order_price_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The price charged on each order line beside the product's price in force at that second."""
+    prices = _row_changes(spark, base_dir, "db_changes", "sku_info").select(
+        F.col("id").alias("sku_id"), F.col("commit_s").alias("s"), F.lit(0).alias("kind"), "topic_offset",
+        F.struct(J.money(F.col("typed_data")["price"]).alias("price"), "commit_s").alias("set")) \
+        .where("s is not null and set.price is not null")
+    inserted = _row_changes(spark, base_dir, "db_changes", "order_detail").where("change_type != 'update'").select(
+        # After all messages of the topic, which go first.
+        (F.col("topic_offset") + F.lit(1 << 62)).alias("topic_offset"), "received_at", F.to_json("typed_data").alias("payload"))
+    lines = FX.first_per_id(FX.timed(FX.order_lines(read_topic(spark, base_dir, "order_detail").unionByName(inserted))))
+    sold = lines.select("sku_id", F.floor(F.col("create_ts") / 1000).alias("s"), F.lit(1).alias("kind"), "topic_offset",
+                        F.struct(F.col("id").alias("detail_id"), "order_id", "sku_num", "order_price").alias("line"))
+    events = materialize(prices.unionByName(sold, allowMissingColumns=True), "prices-and-lines")
+    priced = with_nearest(events, ["sku_id"], ["s", "kind", "topic_offset"], ["set"], F.floor(F.col("s") / 3600)).where("line is not null")
+    skus = read_dimension(spark, base_dir, "dim_sku_info").select(
+        F.col("id").alias("_sid"), F.col("price").try_cast(sales.MONEY).alias("first_price"))
+    priced = priced.join(broadcast_if_small(skus), F.col("sku_id").cast("string") == F.col("_sid"), "left") \
+        .withColumn("list_price", F.coalesce("near_set.price", "first_price"))
+    return priced.select("line.detail_id", "line.order_id", "sku_id", "line.sku_num", "line.order_price", "list_price",
+                         F.timestamp_seconds("near_set.commit_s").alias("priced_at"),
+                         ((F.col("line.order_price") - F.col("list_price")) * F.col("line.sku_num")).cast(sales.MONEY).alias("excess"))
+
+
 COUNTED = ("display_ct", "click_ct", "cart_ct", "favor_ct")
 ACTIONS = {"cart_add": "cart_ct", "favor_add": "favor_ct"}
 

@@ -3,6 +3,7 @@
 Both behaviour logs are read as one, the second with higher offsets, which keeps their order.
 """
 
+from quayside.plans.changes_sql import CHANGES_CTE
 from quayside.plans.sales_sql import FACTS_CTE, PAYMENT_WIDE, WIDE_CTE
 from quayside.plans.traffic_sql import LOG_CTE
 
@@ -57,3 +58,46 @@ SELECT strftime(make_timestamp(ts // 10000 * 10000000), '%Y-%m-%d %H:%M:%S') AS
   coalesce(sum(amount) FILTER (kind = 'paid'), 0) AS paid_amount
 FROM events WHERE sku_id IS NOT NULL GROUP BY ALL
 """
+
+_KEPT = CHANGES_CTE.replace("SELECT topic_offset, j->>'$.table' AS source_table,", """SELECT topic_offset, j->>'$.table' AS source_table,
+    CASE WHEN json_type(j, '$.ts') IN ('BIGINT', 'UBIGINT') THEN CAST(j->>'$.ts' AS BIGINT) END AS commit_s,
+    CASE WHEN json_type(j, '$.xid') IN ('BIGINT', 'UBIGINT') THEN CAST(j->>'$.xid' AS BIGINT) END AS xid,""") + """
+SELECT * FROM kept WHERE change_type IN ('insert', 'bootstrap-insert', 'update') AND json_type(data, '$.id') IN ('BIGINT', 'UBIGINT')
+"""
+
+ORDER_STATUS_TIMELINE = f"""
+WITH changed AS (
+  SELECT 0 AS topic, * FROM ({_KEPT.replace("FROM db_changes", "FROM fact_changes")}) UNION ALL SELECT 1, * FROM ({_KEPT})
+), statuses AS (
+  SELECT CAST(data->>'$.id' AS BIGINT) AS order_id, data->>'$.order_status' AS order_status, commit_s, xid, topic, topic_offset
+  FROM changed WHERE source_table = 'order_info' AND json_type(data, '$.order_status') = 'VARCHAR'
+    AND commit_s IS NOT NULL AND xid IS NOT NULL
+), begun AS (
+  SELECT * FROM statuses WINDOW w AS (PARTITION BY order_id ORDER BY commit_s, xid, topic, topic_offset)
+  QUALIFY order_status IS DISTINCT FROM lag(order_status) OVER w
+)
+SELECT order_id, row_number() OVER w AS step, order_status, to_timestamp(commit_s) AS entered_at,
+  to_timestamp(lead(commit_s) OVER w) AS left_at, lead(commit_s) OVER w - commit_s AS seconds
+FROM begun WINDOW w AS (PARTITION BY order_id ORDER BY commit_s, xid, topic, topic_offset)
+"""
+
+# The lines inserted by the change log follow those of the topic.
+ORDER_PRICE_AUDIT = f"""
+WITH changed AS MATERIALIZED ({_KEPT}),
+every_line AS (
+  SELECT topic_offset, payload FROM main.order_detail UNION ALL
+  SELECT topic_offset + 4611686018427387904, CAST(data AS VARCHAR) FROM changed
+  WHERE source_table = 'order_detail' AND change_type <> 'update'
+), lines AS ({FACTS_CTE.replace("FROM order_detail", "FROM every_line")}
+  SELECT * FROM lt QUALIFY row_number() OVER (PARTITION BY id ORDER BY topic_offset) = 1
+), prices AS (
+  SELECT CAST(data->>'$.id' AS BIGINT) AS sku_id, commit_s, topic_offset, CAST(data->>'$.price' AS DECIMAL(16,2)) AS price
+  FROM changed WHERE source_table = 'sku_info' AND commit_s IS NOT NULL
+    AND json_type(data, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+)
+SELECT l.id AS detail_id, l.order_id, l.sku_id, l.sku_num, l.order_price, coalesce(p.price, TRY_CAST(d.price AS DECIMAL(16,2))) AS list_price,
+  to_timestamp(p.commit_s) AS priced_at, CAST((l.order_price - coalesce(p.price, TRY_CAST(d.price AS DECIMAL(16,2)))) * l.sku_num AS DECIMAL(16,2)) AS excess
+FROM lines l LEFT JOIN prices p ON p.sku_id = l.sku_id AND p.commit_s * 1000 <= l.create_ts
+LEFT JOIN dim_sku_info d ON d.id = CAST(l.sku_id AS VARCHAR)
+QUALIFY row_number() OVER (PARTITION BY l.id ORDER BY p.commit_s DESC NULLS LAST, p.topic_offset DESC) = 1
+"""

@@ -25,6 +25,8 @@ CASES = [
     (journeys.order_last_touch, journeys_sql.ORDER_LAST_TOUCH),
     (journeys.display_position_ctr_daily, journeys_sql.DISPLAY_POSITION_CTR_DAILY),
     (journeys.product_stats, journeys_sql.PRODUCT_STATS),
+    (journeys.order_status_timeline, journeys_sql.ORDER_STATUS_TIMELINE),
+    (journeys.order_price_audit, journeys_sql.ORDER_PRICE_AUDIT),
 ]
 
 
