@@ -51,20 +51,28 @@ def payments(spark, base_dir) -> DataFrame:
 
 # -- typed facts -----------------------------------------------------------------------------
 
+def keep_rejects(spark: SparkSession, base_dir: str, topic: str) -> DataFrame:
+    """Write a fact topic's unreadable messages, verbatim, to a quarantine table beside the job's stage tables."""
+    return materialize(FX.quarantine(_topic(spark, base_dir, topic)), f"{topic}-rejects")
+
+
 def order_info_typed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed orders with their event time."""
+    """Typed orders with their event time; unreadable messages go to a quarantine table."""
+    keep_rejects(spark, base_dir, "order_info")
     return orders(spark, base_dir).select(
         "topic_offset", "id", "user_id", "province_id", *FX.ORDER_MONEY,
         "order_status", "create_time", "operate_time", "expire_time", "create_ts")
 
 
 def order_detail_typed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed order lines with their event time."""
+    """Typed order lines with their event time; unreadable messages go to a quarantine table."""
+    keep_rejects(spark, base_dir, "order_detail")
     return lines(spark, base_dir)
 
 
 def payment_info_typed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed payments with payment and callback times."""
+    """Typed payments with payment and callback times; unreadable messages go to a quarantine table."""
+    keep_rejects(spark, base_dir, "payment_info")
     return payments(spark, base_dir).select(
         "topic_offset", "id", "order_id", "user_id", "total_amount", "payment_type", "payment_status",
         "subject", "create_time", "callback_time", "create_ts", "callback_ts")

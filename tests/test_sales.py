@@ -41,3 +41,12 @@ def test_matches_reference_sql(spark, sf001, name, sql):
 def test_matches_reference_sql_on_dirty_tables(spark, odd, name, sql):
     df = getattr(sales, name)(spark, odd)
     assert_same(df, sql, odd)
+
+
+@pytest.mark.parametrize("topic,typed", [("order_info", sales.order_info_typed), ("order_detail", sales.order_detail_typed),
+                                         ("payment_info", sales.payment_info_typed)])
+def test_every_message_is_typed_or_in_quarantine(spark, odd, topic, typed):
+    messages = spark.read.parquet(f"{odd}/{topic}.parquet")
+    rejects = sales.keep_rejects(spark, odd, topic)
+    assert rejects.count() + typed(spark, odd).count() == messages.count()
+    assert rejects.join(messages, "topic_offset").where(~rejects["payload"].eqNullSafe(messages["payload"])).count() == 0
