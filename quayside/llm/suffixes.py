@@ -23,7 +23,7 @@ GRAM = 12
 BUCKET_BYTES = 2 << 20
 SPLITTER_SAMPLE = 16 << 20
 HASH_BLOCK = 1 << 18
-STRINGS_AT_ONCE = 1 << 19
+STRINGS_AT_ONCE = 1 << 20
 FILTER_SLOTS = 1 << 23
 LAST_ID = (1 << 63) - 1
 CODEC = "zstd"
@@ -193,8 +193,9 @@ def repeated_in(table: pa.Table) -> pa.Table:
     places = ragged(begin, count)
     hashes = string_hashes(data, places)
     # Equal strings have equal hashes, so the strings are compared in parts by hash, which bounds the memory of the sorts.
-    parts = np.uint64(len(places) // STRINGS_AT_ONCE + 1)
-    later = [later_strings(data, places, hashes, np.flatnonzero(hashes % parts == part), begin, ids) for part in np.arange(parts)]
+    parts = 1 << (len(places) // STRINGS_AT_ONCE).bit_length()
+    part = (hashes & np.uint64(parts - 1)).astype(np.min_scalar_type(parts))
+    later = [later_strings(data, places, hashes, np.flatnonzero(part == i), begin, ids) for i in range(parts)]
     del hashes, places
     later = np.concatenate(later)
     later.sort()
