@@ -238,9 +238,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
 def one_of_each(docs: DataFrame, percent: int = 75) -> DataFrame:
     """``docs`` with one document of every group of near-duplicates; documents without words stay.
 
-    Of rows that share id and text all or none stay.
+    Of rows that share id and text one stays.
     """
-    chosen = near_duplicates(docs, percent).where("kept").select(
-        F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64("text") == F.col("kept_key"))
-    return docs.join(chosen, same, "left_semi")
+    key = lambda text: F.xxhash64("doc_id", text).alias("row_key")
+    chosen = near_duplicates(docs, percent).where("kept").select(key("text_key"))
+    rows = docs.select(F.struct("*").alias("row"), key(F.xxhash64("text")))
+    return rows.join(chosen, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
