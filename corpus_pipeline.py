@@ -20,8 +20,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that repeat earlier ones; one that loses all its lines goes."""
-    rest = lines.drop_repeated_lines(docs).withColumn(
-        "n_chars", F.when(F.size("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars")))
+    rest = lines.drop_repeated_lines(docs)
+    if "n_chars" in docs.columns:
+        rest = rest.withColumn("n_chars", F.when(F.size("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars")))
     return rest.where((F.size("removed_lines") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(docs.columns)
 
 
