@@ -17,6 +17,7 @@ from quayside.operators import facts as FX
 from quayside.operators import wide as W
 from quayside.operators.joins import broadcast_if_small
 from quayside.operators.nearest import HOUR_MS, with_nearest, with_place
+from quayside.operators.visits import is_entry
 from quayside.plans import sales
 from quayside.session import ensure_settings
 from quayside.sinks.files import materialize
@@ -173,3 +174,61 @@ def product_stats(spark: SparkSession, base_dir: str, window_ms: int = 10_000) -
         orders("paid").alias("paid_order_ct"), total("amount", "paid").cast(sales.MONEY).alias("paid_amount")) \
         .select(TM.utc_text(F.col("w")).alias("stt"), TM.utc_text(F.col("w") + F.lit(window_ms)).alias("edt"), "sku_id",
                 *COUNTED, "order_ct", "order_amount", "paid_order_ct", "paid_amount")
+
+
+def _number(text: Column) -> Column:
+    """Text made of digits only as bigint, null for any other."""
+    return F.when(text.rlike("^[0-9]+$"), text.try_cast("bigint"))
+
+
+def cart_additions(lines: DataFrame) -> DataFrame:
+    """(user_id, sku_id, ts) for every product that a known user put into the cart.
+
+    An addition made before the user logged in belongs to the user of the next page view of the same session that has
+    one.  That view is found as the nearest later one with a user or a session's start: if it is a start, the session
+    ended without a login.  Views before a device's first session belong to none.
+    """
+    def added(e: Column) -> Column:
+        wanted = (J.loose_text(J.field(e, "$.action_id")) == "cart_add") & (J.loose_text(J.field(e, "$.item_type")) == "sku_id")
+        return F.when(wanted, _number(J.loose_text(J.field(e, "$.item"))))
+
+    uid = F.when(F.col("uid") != "", F.col("uid"))
+    views = materialize(BL.page_events(lines).select(
+        "mid", *LINE_ORDER, uid.alias("uid"), is_entry().alias("entry"),
+        F.array_compact(F.transform("actions", added)).alias("skus")).where("uid is not null or entry or size(skus) > 0")
+        .withColumn("turn", F.when(F.col("entry") | F.col("uid").isNotNull(), F.struct("entry", "uid"))), "cart-views")
+    started = views.where("entry").groupBy("mid").agg(F.min(F.struct(*LINE_ORDER)).alias("started"))
+    ahead = with_nearest(views, ["mid"], LINE_ORDER, ["turn"], F.floor(F.col("ts") / HOUR_MS), after=True).where("size(skus) > 0")
+    later = F.when((F.col("started") <= F.struct(*LINE_ORDER)) & ~F.col("near_turn.entry"), F.col("near_turn.uid"))
+    return ahead.join(started, "mid", "left").select(_number(F.coalesce("uid", later)).alias("user_id"),
+                                                     F.explode("skus").alias("sku_id"), "ts").where("user_id is not null")
+
+
+def abandoned_carts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products that buyers put into the cart and have not ordered since."""
+    added = cart_additions(both_logs(spark, base_dir))
+    orders = FX.timed(sales.orders(spark, base_dir)).select(F.col("id").alias("order_id"), "user_id", "create_ts")
+    bought = FX.timed(sales.lines(spark, base_dir)).select("order_id", "sku_id").join(orders, "order_id") \
+        .groupBy("user_id", "sku_id").agg(F.max("create_ts").alias("last_bought"))
+    still_open = added.join(bought, ["user_id", "sku_id"], "left").where("last_bought is null or last_bought < ts")
+    return still_open.groupBy("user_id", "sku_id").agg(
+        F.count("*").alias("additions"), F.min("ts").alias("first_added"), F.max("ts").alias("last_added"))
+
+
+def bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of products that share an order, with how often they do and how that compares with chance.
+
+    Each pair that an order adds is a row of the result or counts towards one, and pairs are counted within
+    each task before they are exchanged, so neither a large order nor a very common product gathers in one place.
+    """
+    lines = FX.first_per_id(sales.lines(spark, base_dir).select("topic_offset", "id", "order_id", "sku_id")
+                            .where("order_id is not null and sku_id is not null"))
+    baskets = materialize(lines.select("order_id", "sku_id").distinct(), "baskets")
+    n = baskets.select(F.countDistinct("order_id")).first()[0]
+    one, other = [baskets.withColumnRenamed("sku_id", name) for name in ("sku_a", "sku_b")]
+    pairs = one.join(other, "order_id").where("sku_a < sku_b").groupBy("sku_a", "sku_b").agg(F.count("*").alias("orders"))
+    per_sku = baskets.groupBy("sku_id").count()
+    for end in ("a", "b"):
+        pairs = pairs.join(per_sku.select(F.col("sku_id").alias(f"sku_{end}"), F.col("count").alias(f"orders_{end}")), f"sku_{end}")
+    lift = F.col("orders") * F.lit(float(n)) / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.select("sku_a", "sku_b", "orders", "orders_a", "orders_b", lift.alias("lift"))

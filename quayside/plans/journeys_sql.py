@@ -101,3 +101,35 @@ FROM lines l LEFT JOIN prices p ON p.sku_id = l.sku_id AND p.commit_s * 1000 <=
 LEFT JOIN dim_sku_info d ON d.id = CAST(l.sku_id AS VARCHAR)
 QUALIFY row_number() OVER (PARTITION BY l.id ORDER BY p.commit_s DESC NULLS LAST, p.topic_offset DESC) = 1
 """
+
+ABANDONED_CARTS = f"""
+WITH views AS MATERIALIZED ({BOTH_LOGS_CTE}
+  SELECT mid, ts, topic_offset, nullif(uid, '') AS uid, j, sum(CASE WHEN entry THEN 1 ELSE 0 END) OVER (
+    PARTITION BY mid ORDER BY ts, topic_offset ROWS UNBOUNDED PRECEDING) AS session FROM events
+), known AS (
+  SELECT *, coalesce(uid, CASE WHEN session > 0 THEN first_value(uid IGNORE NULLS) OVER (PARTITION BY mid, session
+    ORDER BY ts, topic_offset ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) END) AS buyer FROM views
+), actions AS (
+  SELECT buyer, ts, unnest(CAST(j->'$.actions' AS JSON[])) AS e FROM known WHERE json_type(j, '$.actions') = 'ARRAY'
+), additions AS (
+  SELECT TRY_CAST(buyer AS BIGINT) AS user_id, TRY_CAST(e->>'$.item' AS BIGINT) AS sku_id, ts FROM actions
+  WHERE e->>'$.action_id' = 'cart_add' AND e->>'$.item_type' = 'sku_id'
+    AND regexp_full_match(e->>'$.item', '[0-9]+') AND regexp_full_match(buyer, '[0-9]+')
+), bought AS MATERIALIZED ({FACTS_CTE} SELECT o.user_id, l.sku_id, o.create_ts FROM l JOIN o ON o.id = l.order_id
+  WHERE o.create_ts IS NOT NULL AND l.create_ts IS NOT NULL)
+SELECT user_id, sku_id, count(*) AS additions, min(ts) AS first_added, max(ts) AS last_added FROM additions a
+WHERE NOT EXISTS (SELECT 1 FROM bought b WHERE b.user_id = a.user_id AND b.sku_id = a.sku_id AND b.create_ts >= a.ts)
+  AND user_id IS NOT NULL AND sku_id IS NOT NULL
+GROUP BY ALL
+"""
+
+BOUGHT_TOGETHER = f"""
+WITH lines AS ({FACTS_CTE} SELECT * FROM l WHERE order_id IS NOT NULL AND sku_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY topic_offset) = 1
+), baskets AS MATERIALIZED (SELECT DISTINCT order_id, sku_id FROM lines),
+sizes AS (SELECT sku_id, count(*) AS orders FROM baskets GROUP BY ALL)
+SELECT a.sku_id AS sku_a, b.sku_id AS sku_b, count(*) AS orders, any_value(x.orders) AS orders_a, any_value(y.orders) AS orders_b,
+  count(*)::DOUBLE * (SELECT count(DISTINCT order_id) FROM baskets) / (any_value(x.orders) * any_value(y.orders)) AS lift
+FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.sku_id < b.sku_id
+JOIN sizes x ON x.sku_id = a.sku_id JOIN sizes y ON y.sku_id = b.sku_id GROUP BY ALL
+"""

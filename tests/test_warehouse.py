@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.functions import json as JS
+from quayside.operators import behaviour_log as BL
 from quayside.operators import changes as CH
 from quayside.operators.history import row_versions
 from quayside.operators.nearest import with_nearest, with_place
@@ -27,6 +28,8 @@ CASES = [
     (journeys.product_stats, journeys_sql.PRODUCT_STATS),
     (journeys.order_status_timeline, journeys_sql.ORDER_STATUS_TIMELINE),
     (journeys.order_price_audit, journeys_sql.ORDER_PRICE_AUDIT),
+    (journeys.abandoned_carts, journeys_sql.ABANDONED_CARTS),
+    (journeys.bought_together, journeys_sql.BOUGHT_TOGETHER),
 ]
 
 
@@ -136,3 +139,21 @@ def test_replay_finds_lost_extra_and_changed_rows(spark, sf0001):
     assert sorted(tuple(row)[1:] for row in found) == [
         (1, 2, 1, "same", []), (2, 1, 0, "replay_only", []), (3, 1, 1, "differs", ["user_id"]), (4, 0, 2, "topic_only", []),
         (5, 1, 1, "same", [])]
+
+
+def _visit(mid, ts, uid=None, last="home", carts=()):
+    """A made-up page line."""
+    return json.dumps({"common": {"mid": mid, "uid": uid}, "ts": ts, "page": {"page_id": "list", "last_page_id": last},
+                       "actions": [{"action_id": "cart_add", "item_type": "sku_id", "item": sku} for sku in carts]})
+
+
+def test_cart_additions_belong_to_the_next_login_of_their_session(spark):
+    hour = 3_600_000
+    lines = [_visit("a", 1, carts=["1"]), _visit("a", 2, uid="7"),                       # before any session
+             _visit("a", 3, last="", carts=["2"]), _visit("a", 9 * hour, uid="8"),         # login hours later
+             _visit("a", 10 * hour, last="", carts=["3", "x"]), _visit("a", 10 * hour + 1, uid="9", last=""),  # next session's login
+             _visit("b", 5, uid="5", carts=["4"]), _visit("b", 6, uid="guest", carts=["5"])]
+    topic = spark.createDataFrame([(i, dt.datetime(2024, 1, 1), line, 0) for i, line in enumerate(lines)],
+                                  "topic_offset bigint, received_at timestamp, payload string, topic int")
+    found = journeys.cart_additions(BL.accepted_lines(topic, keep=("topic",))).collect()
+    assert sorted(map(tuple, found)) == [(5, 4, 5), (8, 2, 3)]
