@@ -47,8 +47,11 @@ def classify_lines(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def rejected_lines(topic: DataFrame) -> DataFrame:
     """Lines that cannot be processed, with the first reason that applies."""
-    return (classify_lines(topic).where(F.col("reason").isNotNull())
-            .select("topic_offset", "received_at", "reason", "payload"))
+    return refused(classify_lines(topic))
+
+
+def refused(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("reason").isNotNull()).select("topic_offset", "received_at", "reason", "payload")
 
 
 def accepted_lines(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -56,7 +59,12 @@ def accepted_lines(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     ``keep`` names extra columns of the topic to carry along.
     """
-    lines = classify_lines(topic, keep).where(F.col("reason").isNull())
+    return typed_lines(classify_lines(topic, keep), keep)
+
+
+def typed_lines(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The usable ones of classified lines with their typed fields."""
+    lines = classified.where(F.col("reason").isNull())
     v = F.col("v")
 
     def s(path: str) -> Column:
@@ -100,15 +108,15 @@ def first_claim_days(lines: DataFrame) -> DataFrame:
             .groupBy("mid").agg(F.min("day").alias("first_day")))
 
 
-def repair_new_visitor(lines: DataFrame) -> DataFrame:
-    """Add ``first_day`` and the repaired ``is_new``.
+def repair_new_visitor(lines: DataFrame, first_days: DataFrame | None = None) -> DataFrame:
+    """Add ``first_day``, by default from :func:`first_claim_days`, and the repaired ``is_new``.
 
     A claim of "1" on any day but the device's first claimed day becomes
     "0"; other values are kept.  The per-device table joins back on ``mid``;
     adaptive execution turns it into a broadcast when it is small and splits
     the partition of a hot device otherwise.
     """
-    repaired = lines.join(first_claim_days(lines), "mid", "left")
+    repaired = lines.join(first_claim_days(lines) if first_days is None else first_days, "mid", "left")
     is_new = F.when((F.col("is_new_raw") == "1") & (F.col("day") != F.col("first_day")), F.lit("0")) \
         .otherwise(F.col("is_new_raw"))
     return repaired.withColumn("is_new", is_new)

@@ -39,6 +39,26 @@ def unique_visits(lines: DataFrame) -> DataFrame:
                     "f.ch", "f.vc", "f.ar"))
 
 
+VIEW = ("ts", "topic_offset", "entry", "day", "page_id", "is_new", "ch", "vc", "ar")
+
+
+def stretches(page_views: DataFrame, timeout_ms: int = BOUNCE_TIMEOUT_MS) -> DataFrame:
+    """(mid, bucket, last, first_ts): each device's last view and first time per stretch of ``timeout_ms``."""
+    views = page_views.withColumn("entry", is_entry()).withColumn("bucket", F.floor(F.col("ts") / F.lit(timeout_ms)))
+    return views.groupBy("mid", "bucket").agg(F.max(F.struct(*VIEW)).alias("last"), F.min("ts").alias("first_ts"))
+
+
+def without_follow_up(per_bucket: DataFrame, timeout_ms: int = BOUNCE_TIMEOUT_MS) -> DataFrame:
+    """The entries among ``stretches`` whose next view is absent or ``timeout_ms`` or more later."""
+    following = per_bucket.select("mid", (F.col("bucket") - 1).alias("bucket"),
+                                  F.col("first_ts").alias("next_ts"))
+    candidates = per_bucket.where(F.col("last.entry")).select("mid", "bucket", "last")
+    out = candidates.join(following, ["mid", "bucket"], "left").where(
+        F.col("next_ts").isNull() | (F.col("next_ts") >= F.col("last.ts") + F.lit(timeout_ms)))
+    return out.select("last.topic_offset", "mid", "last.ts", "last.day", "last.page_id",
+                      "last.is_new", "last.ch", "last.vc", "last.ar")
+
+
 def bounces(lines: DataFrame, timeout_ms: int = BOUNCE_TIMEOUT_MS) -> DataFrame:
     """Session entries whose next page view of the same device is absent or ``timeout_ms`` or more later.
 
@@ -50,19 +70,7 @@ def bounces(lines: DataFrame, timeout_ms: int = BOUNCE_TIMEOUT_MS) -> DataFrame:
     join with the next bucket decide every entry exactly, with no per-device
     sort.
     """
-    events = BL.page_events(lines).select(
-        "mid", "ts", "topic_offset", "day", "page_id", "is_new", "ch", "vc", "ar",
-        is_entry().alias("entry"),
-        F.floor(F.col("ts") / F.lit(timeout_ms)).alias("bucket"))
-    last = F.max(F.struct("ts", "topic_offset", "entry", "day", "page_id", "is_new", "ch", "vc", "ar"))
-    per_bucket = events.groupBy("mid", "bucket").agg(last.alias("last"), F.min("ts").alias("first_ts"))
-    following = per_bucket.select("mid", (F.col("bucket") - 1).alias("bucket"),
-                                  F.col("first_ts").alias("next_ts"))
-    candidates = per_bucket.where(F.col("last.entry")).select("mid", "bucket", "last")
-    out = candidates.join(following, ["mid", "bucket"], "left").where(
-        F.col("next_ts").isNull() | (F.col("next_ts") >= F.col("last.ts") + F.lit(timeout_ms)))
-    return out.select("last.topic_offset", "mid", "last.ts", "last.day", "last.page_id",
-                      "last.is_new", "last.ch", "last.vc", "last.ar")
+    return without_follow_up(stretches(BL.page_events(lines), timeout_ms), timeout_ms)
 
 
 def device_sessions(lines: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:

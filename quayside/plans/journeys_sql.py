@@ -5,7 +5,7 @@ Both behaviour logs are read as one, the second with higher offsets, which keeps
 
 from quayside.plans.changes_sql import CHANGES_CTE
 from quayside.plans.sales_sql import FACTS_CTE, PAYMENT_WIDE, WIDE_CTE
-from quayside.plans.traffic_sql import LOG_CTE
+from quayside.plans.traffic_sql import LOG_CTE, VISITOR_STATS
 
 BOTH_LOGS_CTE = LOG_CTE.replace("FROM app_log", """FROM (
     SELECT topic_offset, received_at, payload FROM app_log
@@ -133,3 +133,8 @@ SELECT a.sku_id AS sku_a, b.sku_id AS sku_b, count(*) AS orders, any_value(x.ord
 FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.sku_id < b.sku_id
 JOIN sizes x ON x.sku_id = a.sku_id JOIN sizes y ON y.sku_id = b.sku_id GROUP BY ALL
 """
+
+# A device's first claim and a day's visit are the first to arrive.
+LOG_TO_VISITOR_STATS = BOTH_LOGS_CTE.replace("SELECT topic_offset, ts,", "SELECT topic_offset, received_at, ts,").replace(
+    "min(day) AS first_day", "arg_min(day, row(received_at, topic_offset)) AS first_day").replace(
+    "PARTITION BY mid, day ORDER BY ts, topic_offset", "PARTITION BY mid, day ORDER BY received_at, topic_offset") + VISITOR_STATS[len(LOG_CTE):]

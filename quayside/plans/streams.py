@@ -19,9 +19,12 @@ from quayside.operators import visitor_stats as VS
 from quayside.plans import sales as sales_plan
 from quayside.plans import traffic as traffic_plan
 from quayside.session import ensure_settings, fresh_folder, work_root
+from quayside.sinks.files import write_batch
 from quayside.sinks.tables import load_in_batches
-from quayside.sources.tables import DIMENSION_TABLES, read_dimension, read_rules, read_table, table_path
+from quayside.sources.tables import (DIMENSION_TABLES, read_dimension, read_rules, read_table, read_topic, stream_topic,
+                                     table_path)
 from quayside.streaming import jobs as J
+from quayside.streaming import traffic as T
 
 
 def _run_split(spark: SparkSession, base_dir: str, run: str) -> str:
@@ -156,7 +159,6 @@ def visitor_stats_restart(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(table).select(*VS.COLUMNS)
 
 
-
 def route_while_running(spark: SparkSession, base_dir: str, current_rules, every: str = "1 second") -> DataFrame:
     """Route the change log by a job that keeps running, until it has caught up; returns the routed changes.
 
@@ -171,3 +173,41 @@ def route_while_running(spark: SparkSession, base_dir: str, current_rules, every
         query.processAllAvailable()
         query.stop()
     return J.read_routed(spark, out)
+
+
+def start_traffic_chain(lines: DataFrame, out: str, trigger: dict = J.UNTIL_READ):
+    """Start the four jobs from a stream of log messages to the statistics table; each follows the one before it."""
+    spark = lines.sparkSession
+    return (T.start_split(lines, out, trigger), T.start_unique_visits(spark, out, trigger=trigger),
+            T.start_bounces(spark, out, trigger=trigger), T.start_statistics(spark, out, trigger))
+
+
+def follow_log(messages: DataFrame, out: str, deliveries: int = 3) -> DataFrame:
+    """Deliver messages in order of arrival to the running traffic chain; returns the statistics after the last one.
+
+    Each delivery holds an equal stretch of arrival time, and all jobs catch up with it before the next.
+    """
+    spark, topic = messages.sparkSession, os.path.join(out, "log")
+    arrived = F.unix_micros("received_at")
+    first, last = messages.agg(F.min(arrived), F.max(arrived)).first()
+    write_batch(messages.limit(0), topic, -1)
+    running = start_traffic_chain(stream_topic(spark, f"{topic}/batch=*", None), out, {"processingTime": "0 seconds"})
+    for i in range(deliveries if first is not None else 0):
+        part = F.floor((arrived - first) * deliveries / F.lit(last - first + 1))
+        write_batch(messages.where(part == i), topic, i)
+        for query in running:
+            query.processAllAvailable()
+    for query in running:
+        query.stop()
+    return T.read_statistics(spark, out)
+
+
+def log_to_visitor_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visitor statistics of both clients' logs by jobs that keep running, in which late lines correct earlier statistics.
+
+    The second client's offsets are raised above the first one's, so that the two topics are one.
+    """
+    ensure_settings(spark)
+    app, visits = read_topic(spark, base_dir, "app_log"), read_topic(spark, base_dir, "visit_log")
+    both = app.unionByName(visits.withColumn("topic_offset", F.col("topic_offset") + F.lit(1 << 60)))
+    return follow_log(both, fresh_folder(spark, "log_to_visitor_stats"))

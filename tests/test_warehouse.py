@@ -15,8 +15,10 @@ from quayside.operators import changes as CH
 from quayside.operators.history import row_versions
 from quayside.operators.nearest import with_nearest, with_place
 from quayside.plans import changes, journeys, journeys_sql, streams, warehouse, warehouse_sql
-from quayside.sources.tables import read_rules
+from quayside.sinks.files import write_batch
+from quayside.sources.tables import read_rules, stream_topic
 from quayside.streaming import jobs as J
+from quayside.streaming import traffic
 from tests.compare import assert_same, spark_rows
 from tests.test_streams import _chunks, _deliver, _lose_commit
 
@@ -28,6 +30,7 @@ CASES = [
     (journeys.product_stats, journeys_sql.PRODUCT_STATS),
     (journeys.order_status_timeline, journeys_sql.ORDER_STATUS_TIMELINE),
     (journeys.order_price_audit, journeys_sql.ORDER_PRICE_AUDIT),
+    (streams.log_to_visitor_stats, journeys_sql.LOG_TO_VISITOR_STATS),
     (journeys.abandoned_carts, journeys_sql.ABANDONED_CARTS),
     (journeys.bought_together, journeys_sql.BOUGHT_TOGETHER),
 ]
@@ -157,3 +160,32 @@ def test_cart_additions_belong_to_the_next_login_of_their_session(spark):
                                   "topic_offset bigint, received_at timestamp, payload string, topic int")
     found = journeys.cart_additions(BL.accepted_lines(topic, keep=("topic",))).collect()
     assert sorted(map(tuple, found)) == [(5, 4, 5), (8, 2, 3)]
+
+
+def test_statistics_follow_late_lines_and_survive_a_stop(spark):
+    """A follow-up that arrives late withdraws a bounce, in runs of any size and after a batch that ran twice."""
+    day = 86_400_000
+    lines = [_visit("a", day + 1000, last=""), _visit("b", day + 2000, last=""), _visit("a", 3 * day, last=""), "{cut",
+             _visit("a", day + 9000), _visit("a", 5000, last=""), _visit("b", day + 1500, last="")]
+    found = []
+    for sizes in ([7], [3, 4], [1] * 7):
+        folder = tempfile.mkdtemp(prefix="chain-")
+        source, out, sent = os.path.join(folder, "log"), os.path.join(folder, "out"), 0
+        for i, size in enumerate(sizes):
+            rows = [(n, dt.datetime(2024, 1, 1, 0, 0, n), lines[n]) for n in range(sent, sent + size)]
+            write_batch(spark.createDataFrame(rows, "topic_offset bigint, received_at timestamp, payload string"), source, i)
+            sent += size
+            for again in range(2 if i == 1 else 1):
+                if again:
+                    for job in ("split", "unique-visits", "bounces", "statistics"):
+                        _lose_commit(out, job, i)
+                topic = stream_topic(spark, f"{source}/batch=*", None)
+                for start in (lambda: traffic.start_split(topic, out), lambda: traffic.start_unique_visits(spark, out),
+                              lambda: traffic.start_bounces(spark, out), lambda: traffic.start_statistics(spark, out)):
+                    J.await_all(start())
+        table = traffic.read_statistics(spark, out)
+        found.append(sorted(spark_rows(table.select("stt", "uv_ct", "pv_ct", "sv_ct", "uj_ct"))))
+        assert spark.read.parquet(os.path.join(out, "rejects")).select("reason").collect() == [("malformed",)]
+    assert found[0] == found[1] == found[2] == [
+        ("1970-01-01 00:00:00", 1, 1, 1, 1), ("1970-01-02 00:00:00", 2, 4, 3, 1), ("1970-01-04 00:00:00", 1, 1, 1, 1)]
+    assert sorted(r.ts for r in spark.read.parquet(os.path.join(out, "late")).select("ts").collect()) == [5000, day + 1500, day + 9000]
