@@ -29,7 +29,7 @@ from quayside.streaming import traffic as T
 
 def _run_split(spark: SparkSession, base_dir: str, run: str) -> str:
     out = os.path.join(run, "split")
-    J.await_all(*J.start_log_split(spark, table_path(base_dir, "app_log"), out))
+    J.await_all(J.start_log_split(spark, table_path(base_dir, "app_log"), out))
     return out
 
 

@@ -54,7 +54,7 @@ def test_log_split_stream_resumes_without_loss_or_repeats(spark, sf0001):
     out = os.path.join(folder, "out")
     for part in (files[:2], files[2:]):
         _deliver(part, source)
-        J.await_all(*J.start_log_split(spark, source, out, trigger_files=1))
+        J.await_all(J.start_log_split(spark, source, out, trigger_files=1))
     resumed = J.read_log_split(spark, out)
     whole = traffic.log_split(spark, sf0001)
     assert resumed.count() == whole.count()
@@ -82,10 +82,10 @@ def test_a_replayed_batch_reaches_downstream_jobs_once(spark, sf0001):
         return spark.read.parquet(os.path.join(folder, "seen"))
 
     _deliver(files, source)
-    J.await_all(*J.start_log_split(spark, source, out))
+    J.await_all(J.start_log_split(spark, source, out))
     once = read_pages().count()
     _lose_commit(out, "split", 1)
-    J.await_all(*J.start_log_split(spark, source, out))
+    J.await_all(J.start_log_split(spark, source, out))
     again = read_pages()
     assert once == again.count() == traffic.page_log(spark, sf0001).where("has_page").count()
 
@@ -99,7 +99,7 @@ def test_log_split_keeps_lines_whose_offsets_repeat(spark):
     rows += [(2, json.dumps({"common": {"mid": mid}, "start": {"entry": "icon"}, "ts": 1_710_000_000_000})) for mid in "ab"]
     spark.createDataFrame(rows, "topic_offset bigint, payload string").withColumn("received_at", F.current_timestamp()) \
         .write.parquet(os.path.join(folder, "topic"))
-    J.await_all(*J.start_log_split(spark, os.path.join(folder, "topic"), folder))
+    J.await_all(J.start_log_split(spark, os.path.join(folder, "topic"), folder))
     found = J.read_log_split(spark, folder).select("kind", "topic_offset", "mid", "page_id").collect()
     assert sorted(map(tuple, found), key=str) == [
         ("page", 1, "a", "home"), ("page", 1, "b", "mine"), ("start", 2, "a", None), ("start", 2, "b", None)]
@@ -200,7 +200,7 @@ def test_late_rows_are_counted_or_kept(spark):
     deliveries = [[0, 100, 3], [95, 40, 89, 400], [300, 395, 391]]
     for i, times in enumerate(deliveries):
         _deliver(_log_lines(spark, folder, times, 10 * i), source)
-        J.await_all(*J.start_log_split(spark, source, split))
+        J.await_all(J.start_log_split(spark, source, split))
         counted = J.await_all(J.start_bounce(spark, split, folder))
         J.await_all(J.start_late_split(J.page_event_stream(spark, split), "ts", os.path.join(folder, "parted")))
     # Two streams of stretches each drop the view at 300 s.
@@ -283,7 +283,7 @@ def test_unique_visits_keep_a_visit_six_days_late(spark):
         spark.createDataFrame(rows, "topic_offset bigint, payload string").withColumn("received_at", F.current_timestamp()) \
             .select("topic_offset", "received_at", "payload").coalesce(1).write.parquet(part)
         _deliver([os.path.join(part, f) for f in os.listdir(part) if f.endswith(".parquet")], source)
-        J.await_all(*J.start_log_split(spark, source, out))
+        J.await_all(J.start_log_split(spark, source, out))
         J.await_all(J.start_unique_visit(spark, out, out))
     visits = spark.read.schema(J.UV_SCHEMA).parquet(os.path.join(out, "uv")).select("mid", "topic_offset").collect()
     assert sorted(map(tuple, visits)) == [("a", 1), ("b", 2), ("b", 5), ("late", 3)]
