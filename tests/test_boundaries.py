@@ -7,6 +7,7 @@ times are invented to sit exactly on the boundaries the jobs must respect.
 import datetime as dt
 import json
 import os
+import re
 import tempfile
 
 import pyarrow as pa
@@ -120,6 +121,14 @@ def test_bounce_timeout_edges(spark):
     assert got == {2, 4, 6, 8}
 
 
+@pytest.mark.parametrize("name", ["visitor_stats"])
+def test_next_stretches_are_merged_with_the_entries(spark, name):
+    """A table with a row for nearly every page view must not be sent whole to every task."""
+    stats = getattr(traffic, name)(spark, folder(app_log=topic([page("a", BASE_TS)])))
+    plan = stats._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin \[mid#\d+, bucket", plan) and not re.search(r"BroadcastHashJoin \[mid#\d+, bucket", plan)
+
+
 def test_unique_visit_takes_each_days_first_entry(spark):
     rows = [page("m", BASE_TS + 100, last="x"), page("m", BASE_TS + 200), page("m", BASE_TS + 150),
             page("m", BASE_TS + DAY + 1), page("n", BASE_TS + 5, last="")]
