@@ -121,7 +121,7 @@ def test_bounce_timeout_edges(spark):
     assert got == {2, 4, 6, 8}
 
 
-@pytest.mark.parametrize("name", ["visitor_stats", "visitor_stats_daily"])
+@pytest.mark.parametrize("name", ["visitor_stats", "visitor_stats_daily", "bounce_rate_daily"])
 def test_next_stretches_are_merged_with_the_entries(spark, name):
     """A table with a row for nearly every page view must not be sent whole to every task."""
     stats = getattr(traffic, name)(spark, folder(app_log=topic([page("a", BASE_TS)])))
