@@ -378,3 +378,14 @@ def test_a_job_runs_on_with_a_given_stream(spark, sf0001):
         assert query.isActive
         query.stop()
     assert spark.read.parquet(os.path.join(out, "forward")).count() == spark.read.parquet(topic).where("payload is not null").count()
+
+
+def test_a_stored_topic_arrives_in_few_batches(spark, tmp_path):
+    """Nine files of made-up messages: the number of batches must not grow with the number of files."""
+    rows = spark.range(0, 90, 1, 9).selectExpr("id as topic_offset", "timestamp_seconds(id) as received_at", "'{}' as payload")
+    rows.write.parquet(str(tmp_path / "app_log.parquet"))
+    sizes = []
+    J.await_all(streams.stored_topic(spark, str(tmp_path), "app_log").writeStream.trigger(availableNow=True)
+                .option("checkpointLocation", str(tmp_path / "checkpoint"))
+                .foreachBatch(lambda batch, _: sizes.append(batch.count())).start())
+    assert sizes == [30, 30, 30]
