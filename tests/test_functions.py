@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from quayside.functions import json as J
 from quayside.functions import time as TM
+from quayside.operators import behaviour_log as BL
+from quayside.session import ensure_settings
+from quayside.sources.tables import TOPIC_SCHEMA
 
 
 def one(spark, payload, *cols):
@@ -60,3 +63,25 @@ def test_time_labels_do_not_depend_on_the_session_zone(spark):
     assert row.day == dt.date(2024, 3, 3) and row.text == "2024-03-03 23:59:59"
     assert row.local == 1_709_510_400_000 and row.part == dt.date(2024, 3, 4)
     assert row.age == 24 and row.bad_age is None
+
+
+def test_fields_of_a_line_are_taken_out_in_one_pass(spark):
+    # Made-up lines whose parts have other JSON types than usual.
+    payloads = ['{"common": {"mid": "a", "ch": 5, "uid": null}, "ts": 1, "page": {}, "err": [1], "displays": {"x": 1}}',
+                '{"common": {"mid": "b"}, "ts": 2, "page": "home", "start": {"entry": "icon", "loading_time": "9"}, "err": {"error_code": 7}}']
+    lines = BL.accepted_lines(spark.createDataFrame([(i, None, p) for i, p in enumerate(payloads)], TOPIC_SCHEMA))
+    fields = lines.select("mid", "ch", "uid", "has_page", "page_id", "displays", "is_start", "entry", "loading_time", "has_err", "error_code")
+    assert [tuple(row) for row in fields.orderBy("mid").collect()] == [
+        ("a", "5", None, True, None, None, False, None, None, False, None),
+        ("b", None, None, False, None, None, True, "icon", None, True, 7)]
+    plan = lines.select(*BL.LINE_COLUMNS)._jdf.queryExecution().optimizedPlan().toString()
+    assert "$.page" not in plan and plan.count("struct<common") <= 1
+
+
+def test_methods_too_long_for_the_jvm_compiler_are_avoided(spark):
+    session = spark.newSession()
+    ensure_settings(session)
+    assert session.conf.get("spark.sql.codegen.hugeMethodLimit") == "8000"
+    session.conf.set("spark.sql.codegen.hugeMethodLimit", "9000")
+    ensure_settings(session)
+    assert session.conf.get("spark.sql.codegen.hugeMethodLimit") == "9000"
