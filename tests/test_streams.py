@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.plans import changes_sql, streams, traffic, traffic_sql
+from quayside.sinks.files import write_batch
 from quayside.sinks.topics import read_messages
 from quayside.streaming import jobs as J
 from tests.compare import assert_same, spark_rows
@@ -389,3 +390,17 @@ def test_a_stored_topic_arrives_in_few_batches(spark, tmp_path):
                 .option("checkpointLocation", str(tmp_path / "checkpoint"))
                 .foreachBatch(lambda batch, _: sizes.append(batch.count())).start())
     assert sizes == [30, 30, 30]
+
+
+def test_state_lies_in_few_partitions(spark, tmp_path):
+    page = {"topic_offset": 1, "mid": "m", "ts": 1_709_510_401_060, "has_page": True, "page_id": "home"}
+    write_batch(spark.createDataFrame([page], J.PAGE_SCHEMA).drop("batch"), str(tmp_path / "page"), 0)
+    given = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        J.await_all(J.start_bounce(spark, str(tmp_path), str(tmp_path)))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "60"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", given)
+    parts = [name for name in os.listdir(tmp_path / "_checkpoints" / "bounce" / "state" / "0") if name.isdigit()]
+    assert len(parts) == max(J.STATE_PARTITIONS, spark.sparkContext.defaultParallelism)
