@@ -14,7 +14,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from quayside.plans import changes, sales, traffic
+from quayside.operators import visits as V
+from quayside.plans import changes, journeys, sales, traffic
 
 BASE_TS = 1_709_510_400_000  # 2024-03-04 00:00:00 UTC
 DAY = 86_400_000
@@ -298,3 +299,18 @@ def test_conversion_funnel_counts_same_day_purchases_of_viewed_products(spark):
     got = {r["day"]: (r["viewers"], r["viewed_products"], r["buyers"], r["bought_products"])
            for r in sales.conversion_funnel_daily(spark, base).collect()}
     assert got == {dt.date(2024, 3, 4): (2, 3, 1, 1), dt.date(2024, 3, 5): (1, 1, 0, 0)}
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stretches_are_summed_after_the_exchange_only(spark):
+    views = spark.createDataFrame([("m", 1, 1, None, "home", "1", "c", "v", "a", None)], "mid string, ts long, topic_offset long, day date, "
+                                  "page_id string, is_new string, ch string, vc string, ar string, last_page_id string")
+    before, after = _plan(V.stretches(views)).split("Exchange")
+    assert "Aggregate" in before and "Aggregate" not in after
+
+
+def test_product_events_are_exchanged_once_for_both_sums(spark, sf0001):
+    assert _plan(journeys.product_stats(spark, sf0001)).count("hashpartitioning(w#") == 1
