@@ -158,8 +158,9 @@ def product_stats(spark: SparkSession, base_dir: str, window_ms: int = 10_000) -
                         F.col("split_total_amount").alias("amount"))
             for rows, at, measure in ((bought, "order_ts", "order"), (paid, "pay_ts", "paid"))]
     events = product_actions(both_logs(spark, base_dir)).unionByName(sold[0].unionByName(sold[1]), allowMissingColumns=True)
-    per_order = events.where("sku_id is not null").groupBy(
-        TM.floor_to(F.col("at"), window_ms).alias("w"), "sku_id", "measure", "order_id").agg(
+    # Few rows share a window and product, so they are exchanged once for both sums instead of being gathered in each task before.
+    events = events.where("sku_id is not null").withColumn("w", TM.floor_to(F.col("at"), window_ms)).repartition("w", "sku_id")
+    per_order = events.groupBy("w", "sku_id", "measure", "order_id").agg(
         F.count("*").alias("n"), F.sum("amount").alias("amount"))
 
     def total(column: str, measure: str) -> Column:
